@@ -67,7 +67,7 @@ def strip_json_ws(value: Column) -> Column:
     return F.trim(value, F.lit(" \t\n\r"))
 
 
-def _closes_at_end(collapsed: Column, closer: str) -> Column:
+def closes_at_end(collapsed: Column, closer: str) -> Column:
     """True when the first JSON value of the text runs to its last character.
 
     ``collapsed`` is the trimmed text with string literals collapsed to one
@@ -124,11 +124,11 @@ def value_reason(value: Column, trimmed: Column, parsed: Column) -> Column:
         .when(F.regexp_replace(value, r"(?U)^[\s\x1c-\x1f]+$", "") == "", F.lit(EMPTY))
         .when(
             first == "{",
-            F.when(parsed.isNull() | ~_closes_at_end(collapsed, "}"), F.lit(NOT_JSON)),
+            F.when(parsed.isNull() | ~closes_at_end(collapsed, "}"), F.lit(NOT_JSON)),
         )
         .when(
             first == "[",
-            F.when(array_ok & _closes_at_end(collapsed, "]"), F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON)),
+            F.when(array_ok & closes_at_end(collapsed, "]"), F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON)),
         )
         .when(trimmed.rlike(SCALAR), F.lit(NOT_OBJECT))
         .otherwise(F.lit(NOT_JSON))
