@@ -109,23 +109,28 @@ def dedup_doc(doc: Column) -> Column:
     return F.when(F.size(distinct) == F.size(names), doc).otherwise(rebuilt)
 
 
+# A flat object: nothing but text between one opening and one closing
+# brace. When such a text parses, its first value ends at its last character,
+# so the full trailing-text check is skipped for most records.
+FLAT_OBJECT = r"^\{[^\[\]{}]*+\}$"
+
+
 def value_reason(value: Column, trimmed: Column, parsed: Column) -> Column:
     """Why ``value`` is not exactly one JSON object; NULL when it is.
 
     ``trimmed`` is the value without surrounding JSON white space and
     ``parsed`` its ``from_json`` to ``DOC_TYPE``. The reasons are tested in
-    order: null_value, empty, not_json, not_object.
+    order: null_value, empty, not_json, not_object (a value starting with a
+    brace is never blank, so objects are judged first).
     """
     first = F.substring(trimmed, 1, 1)
     collapsed = F.regexp_replace(trimmed, STRING_LITERAL, "s")
     array_ok = F.from_json(trimmed, "array<string>", PARSE_OPTIONS).isNotNull()
+    object_ok = parsed.isNotNull() & (trimmed.rlike(FLAT_OBJECT) | closes_at_end(collapsed, "}"))
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
+        .when(first == "{", F.when(~object_ok, F.lit(NOT_JSON)))
         .when(F.regexp_replace(value, r"(?U)^[\s\x1c-\x1f]+$", "") == "", F.lit(EMPTY))
-        .when(
-            first == "{",
-            F.when(parsed.isNull() | ~closes_at_end(collapsed, "}"), F.lit(NOT_JSON)),
-        )
         .when(
             first == "[",
             F.when(array_ok & closes_at_end(collapsed, "]"), F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON)),
