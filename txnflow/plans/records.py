@@ -18,6 +18,23 @@ from txnflow.operators import validate
 from txnflow.sources import topic
 
 ID = ["topic", "partition", "offset"]
+
+# Reference SQL (DuckDB dialect) for the jobs whose result plain SQL states.
+SOURCE_TEXT_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp"
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset") AS copy_no FROM topic_records)
+WHERE copy_no = 1
+"""
+FILTER_PREFIX_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, value
+FROM topic_records
+WHERE starts_with(value, 'Message_')
+"""
+FAN_OUT_SQL = """
+SELECT b.topic, r."partition" AS src_partition, r."offset" AS src_offset, r.key, r.value
+FROM (SELECT DISTINCT key, value, topic, "partition", "offset" FROM topic_records) AS r,
+     (VALUES ('branch-a'), ('branch-b')) AS b(topic)
+"""
 PAYLOAD_FIELDS = ["MERCHANT_NO", "TRANSACTION_TIME", "DIV", "COUNTRY", "RESPONSE_TIME", "TRANASACTION_TIME"]
 
 

@@ -23,6 +23,14 @@ DEFAULT_STAMP = "2024-06-05 08:00:00.000"
 STAMP_FIELD = validate.STAMP
 NOT_ARRAY = "not_array"
 
+# Reference SQL (DuckDB dialect) for the line numbering of ingest_lines.
+INGEST_LINES_SQL = """
+SELECT file_path, 'streams-test-1' AS topic,
+       CAST(row_number() OVER (PARTITION BY file_path ORDER BY byte_offset) AS VARCHAR) AS key,
+       regexp_replace(line, '\r$', '') AS value
+FROM (SELECT DISTINCT file_path, byte_offset, line FROM feed_lines)
+"""
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
