@@ -10,9 +10,10 @@ Accepted forms of ``TRANSACTION_TIME`` (the whole text must match):
 
 Dates and times must be real (month 01-12, a valid day, hour 00-23, minute
 and second 00-59). The instant is truncated down to whole milliseconds.
-Spark's ``to_timestamp`` patterns are either too lenient or reject the
-compact form, so the text is matched by one regular expression and the
-instant is built with ``try_make_timestamp``, which rejects impossible dates.
+Spark's datetime patterns cannot take an optional fraction of 1 to 9 digits
+or reject trailing text on their own, so each form's shape is checked by a
+regular expression, the text is rewritten into one fixed form, and that is
+parsed strictly (``try_to_timestamp``), which rejects impossible dates.
 """
 
 from __future__ import annotations
@@ -33,66 +34,76 @@ COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{
 ISO_MILLIS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
-def _instant(text: Column, pattern: str, zoned: bool) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
+# Every accepted form is rewritten into this one before parsing.
+LOCAL_MILLIS = "yyyy-MM-dd HH:mm:ss.SSS"
 
-    frac = part(7)
-    millis = F.when(frac == "", F.lit(0)).otherwise(F.rpad(F.substring(frac, 1, 3), 3, "0").cast("int"))
-    seconds = (part(6).cast("int") + millis / F.lit(1000)).cast("decimal(8,3)")
-    local = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds, F.lit("UTC"),
+
+def _local_millis(date_time: Column) -> Column:
+    """``yyyy-MM-dd?HH:mm:ss[.fraction]`` as ``yyyy-MM-dd HH:mm:ss.SSS``, the
+    fraction cut (not rounded) to milliseconds."""
+    return F.concat(
+        F.substring(date_time, 1, 10), F.lit(" "), F.substring(date_time, 12, 8), F.lit("."),
+        F.rpad(F.substring(date_time, 21, 3), 3, "0"),
     )
-    if not zoned:
-        return local
-    zone = part(8)
-    offset_s = F.when(zone == "Z", F.lit(0)).otherwise(
-        F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(zone, 2, 2).cast("int") * 3600 + F.substring(zone, 5, 2).cast("int") * 60)
+
+
+def _compact_local(text: Column) -> Column:
+    def part(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n)
+
+    return F.concat(
+        part(1, 4), F.lit("-"), part(5, 2), F.lit("-"), part(7, 2), F.lit(" "),
+        part(9, 2), F.lit(":"), part(11, 2), F.lit(":"), part(13, 2), F.lit("."), part(15, 3),
     )
-    return F.timestamp_millis(F.unix_millis(local) - offset_s.cast("long") * 1000)
 
 
-def spaced_form(text: Column) -> Column:
-    """The compact 17-digit form rewritten as ``yyyy-MM-dd HH:mm:ss.SSS``."""
-    return F.when(text.rlike(COMPACT), F.regexp_replace(text, COMPACT, "$1-$2-$3 $4:$5:$6.$7")).otherwise(text)
+def _zone_seconds(text: Column) -> Column:
+    """Offset of an ISO text ending in ``Z`` or ``+HH:MM`` / ``-HH:MM``."""
+    zone = F.substring(text, -6, 6)
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    seconds = sign * (F.substring(zone, 2, 2).cast("int") * 3600 + F.substring(zone, 5, 2).cast("int") * 60)
+    return F.when(text.endswith("Z"), F.lit(0)).otherwise(seconds)
+
+
+def _without_zone(text: Column) -> Column:
+    return F.when(text.endswith("Z"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(
+        F.substring(text, F.lit(1), F.length(text) - 6)
+    )
 
 
 def parse_event_time(text: Column) -> Column:
     """Event time from any accepted form; NULL when the text does not parse.
 
-    ``text`` should be a plain column (see ``with_event_time``): it is read
-    several times.
+    The shape is checked by one regular expression per form; the text is then
+    rewritten into ``yyyy-MM-dd HH:mm:ss.SSS`` and parsed strictly, which
+    rejects impossible dates. ``text`` should be a plain column: it is read
+    several times. The session time zone must be UTC (see ``configure``).
     """
-    spaced = spaced_form(text)
-    return (
-        F.when(spaced.rlike(SPACED), _instant(spaced, SPACED, zoned=False))
-        .when(text.rlike(ISO_ZONED), _instant(text, ISO_ZONED, zoned=True))
+    local = (
+        F.when(text.rlike(COMPACT), _compact_local(text))
+        .when(text.rlike(SPACED), _local_millis(text))
+        .when(text.rlike(ISO_ZONED), _local_millis(_without_zone(text)))
+    )
+    instant = F.try_to_timestamp(local, F.lit(LOCAL_MILLIS))
+    shift = F.when(text.rlike(ISO_ZONED), _zone_seconds(text)).otherwise(F.lit(0))
+    return F.when(shift == 0, instant).otherwise(
+        F.timestamp_millis(F.unix_millis(instant) - shift.cast("long") * 1000)
     )
 
 
-def parse_spaced_or_iso(spaced: Column) -> Column:
-    """``parse_event_time`` on text already passed through ``spaced_form``."""
-    return (
-        F.when(spaced.rlike(SPACED), _instant(spaced, SPACED, zoned=False))
-        .when(spaced.rlike(ISO_ZONED), _instant(spaced, ISO_ZONED, zoned=True))
-    )
+def parse_iso_strict(text: Column) -> Column:
+    """Event time only from ISO-8601 instants with a zone."""
+    return F.when(text.rlike(ISO_ZONED), parse_event_time(text))
 
 
 def with_event_time(df, text: Column, out_col: str = "event_time", strict_iso: bool = False):
     """Add ``out_col`` parsed from ``text``, staging the text in its own column
-    so that the regular expressions read a computed value once."""
-    staged = df.withColumn("__time_text", text if strict_iso else spaced_form(text))
-    parser = parse_iso_strict if strict_iso else parse_spaced_or_iso
+    so that the expressions read a computed value once."""
+    staged = df.withColumn("__time_text", text)
+    parser = parse_iso_strict if strict_iso else parse_event_time
     return staged.withColumn(out_col, parser(F.col("__time_text"))).drop("__time_text")
 
 
-def parse_iso_strict(text: Column) -> Column:
-    """Event time only from ISO-8601 instants with a zone."""
-    return F.when(text.rlike(ISO_ZONED), _instant(text, ISO_ZONED, zoned=True))
-
-
 def format_iso_millis(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC (the session zone must be UTC)."""
     return F.date_format(ts, ISO_MILLIS_UTC)

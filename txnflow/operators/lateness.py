@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnflow.sources.topic import RECORD_ID
+from txnflow.sources.topic import RECORD_ID, distinct_records
 
 PARTITION_COLS = ["topic", "partition"]
 BUCKET = "offset_bucket"
@@ -36,9 +36,8 @@ def co_partition_by_bucket(records: DataFrame, bucket_offsets: int = DEFAULT_BUC
     only shuffle of the full records.
     """
     bucketed = with_offset_bucket(records, bucket_offsets)
-    return bucketed.repartition(*[F.col(c) for c in PARTITION_COLS], F.col(BUCKET)).dropDuplicates(
-        PARTITION_COLS + [BUCKET, "offset"]
-    )
+    clustered = bucketed.repartition(*[F.col(c) for c in PARTITION_COLS], F.col(BUCKET))
+    return distinct_records(clustered)
 
 
 def with_stream_time(

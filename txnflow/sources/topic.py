@@ -33,13 +33,15 @@ def read_topic(spark: SparkSession, tables_dir: str, name: str = "topic_records"
 
 
 def distinct_records(topic: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``.
+    """One row per record id ``(topic, partition, offset)``.
 
-    Copies are identical rows, so any one of them stands for the record.
-    Partial aggregation removes copies inside each input split before the
-    shuffle on the record id.
+    Rows equal in the record id are landing copies, identical in every
+    column, so removing equal rows leaves one row per record. Whole-row
+    ``distinct`` runs as a hash aggregation, partially before the shuffle;
+    ``dropDuplicates`` on the id would sort every row, values included, on
+    both sides of the shuffle to keep the first of each id.
     """
-    return topic.dropDuplicates(RECORD_ID)
+    return topic.distinct()
 
 
 def read_records(spark: SparkSession, tables_dir: str, name: str = "topic_records") -> DataFrame:
