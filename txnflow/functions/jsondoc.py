@@ -103,7 +103,7 @@ def dedup_doc(doc: Column) -> Column:
         distinct,
         F.transform(
             distinct,
-            lambda k: F.element_at(F.filter(F.map_entries(doc), lambda e: e["key"] == k), -1)["value"],
+            lambda k: F.try_element_at(F.filter(F.map_entries(doc), lambda e: e["key"] == k), F.lit(-1))["value"],
         ),
     )
     return F.when(F.size(distinct) == F.size(names), doc).otherwise(rebuilt)
@@ -220,7 +220,7 @@ def number_text(raw: Column, doc: Column, name: str, json: Column | None = None)
     pattern = '"' + re.escape(name).replace('"', '\\"') + '"' + JSON_WS + "*:" + JSON_WS + "*(" + NUMBER + ")"
     candidates = F.regexp_extract_all(raw, F.lit(pattern), 1)
     same = F.filter(candidates, lambda c: c.try_cast("double") == canonical.try_cast("double"))
-    return F.coalesce(F.element_at(same, -1), canonical)
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), canonical)
 
 
 def key_text(raw: Column, doc: Column, name: str, json: Column | None = None) -> Column:
