@@ -137,3 +137,66 @@ def window_stats(records, size_ms, grace_ms):
         top = float("nan") if any(math.isnan(x) for x in measures) else max([0.0] + measures)
         out[(key, start)] = (count, top, sum(measures) / count, parts)
     return out
+
+
+def plain(value):
+    """A parsed value with numbers as floats, for comparing documents."""
+    if isinstance(value, tuple) and value[0] == "number":
+        return float(value[1])
+    if isinstance(value, tuple) and value[0] == "object":
+        return {k: plain(v) for k, v in value[1]}
+    if isinstance(value, list):
+        return [plain(v) for v in value]
+    return value
+
+
+def plain_object(pairs):
+    return {k: plain(v) for k, v in pairs}
+
+
+def loads_plain(text):
+    return json.loads(text, parse_float=float, parse_int=float)
+
+
+def time_text(pairs, name="TRANSACTION_TIME"):
+    v = dict(pairs).get(name)
+    if isinstance(v, str):
+        return v
+    if isinstance(v, tuple) and v[0] == "number":
+        return v[1]
+    return None
+
+
+def iso_millis(millis):
+    moment = datetime.datetime.fromtimestamp(millis / 1000, datetime.timezone.utc)
+    return moment.strftime("%Y-%m-%dT%H:%M:%S.") + f"{millis % 1000:03d}Z"
+
+
+def csv_fields(text):
+    """Fields of one lookup CSV line: commas separate; a field starting with a
+    quote runs to the matching quote, doubled quotes inside stand for one."""
+    fields, i, n = [], 0, len(text)
+    while True:
+        if i < n and text[i] == '"':
+            j, buf, closed = i + 1, "", False
+            while j < n:
+                if text[j] == '"':
+                    if j + 1 < n and text[j + 1] == '"':
+                        buf, j = buf + '"', j + 2
+                        continue
+                    closed, j = True, j + 1
+                    break
+                buf, j = buf + text[j], j + 1
+            if closed:
+                fields.append(buf)
+                comma = text.find(",", j)
+                if comma < 0:
+                    return fields
+                i = comma + 1
+                continue
+        comma = text.find(",", i)
+        if comma < 0:
+            fields.append(text[i:])
+            return fields
+        fields.append(text[i:comma])
+        i = comma + 1
