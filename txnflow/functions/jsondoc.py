@@ -151,12 +151,17 @@ def fence(df):
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def with_parsed(df, value_col: str = "value", reason_col: str = "reason", doc_col: str = "doc"):
+def with_parsed(
+    df, value_col: str = "value", reason_col: str = "reason", doc_col: str = "doc", fenced: bool = True
+):
     """Add ``reason`` and ``doc`` parsed from ``value_col`` in one pass.
 
     ``reason`` is NULL exactly when the value is one JSON object; ``doc`` is
     that object with repeated names resolved, NULL when rejected. Each
     intermediate is its own column so that it is computed once per row.
+    With ``fenced`` (see ``fence``) the result may be filtered on ``reason``
+    directly; without it, callers must materialize before filtering, and
+    keep the input's partitioning.
     """
     value = F.col(value_col)
     trimmed = df.withColumn("__trim", strip_json_ws(value))
@@ -166,7 +171,8 @@ def with_parsed(df, value_col: str = "value", reason_col: str = "reason", doc_co
     )
     judged = parsed.withColumn(reason_col, value_reason(value, F.col("__trim"), F.col("__obj")))
     with_doc = judged.withColumn(doc_col, F.when(F.col(reason_col).isNull(), dedup_doc(F.col("__obj"))))
-    return fence(with_doc.drop("__trim", "__obj"))
+    result = with_doc.drop("__trim", "__obj")
+    return fence(result) if fenced else result
 
 
 def with_field_json(df, names, doc_col: str = "doc"):

@@ -27,9 +27,9 @@ MISSING_MEASURE = "missing_measure"
 BAD_TIME = "bad_time"
 
 
-def with_document(df: DataFrame, value_col: str = "value") -> DataFrame:
+def with_document(df: DataFrame, value_col: str = "value", fenced: bool = True) -> DataFrame:
     """Add ``reason`` (value reasons only) and ``doc``."""
-    return jsondoc.with_parsed(df, value_col)
+    return jsondoc.with_parsed(df, value_col, fenced=fenced)
 
 
 def key_reason(doc) -> F.Column:
@@ -77,6 +77,7 @@ def transactions(
     records: DataFrame,
     time_field: str | None = TIME,
     require_measure: bool = True,
+    fenced: bool = True,
 ) -> DataFrame:
     """Judge every record against the transaction rules.
 
@@ -84,7 +85,7 @@ def transactions(
     ``composite_key``, ``measure`` and ``event_time``. With ``time_field``
     None, the time is not checked (jobs timed by the record timestamp).
     """
-    df = with_key_fields(with_document(records))
+    df = with_key_fields(with_document(records, fenced=fenced))
     df = with_measure(df)
     if time_field is not None:
         df = with_time_field(df, time_field)
@@ -97,4 +98,4 @@ def transactions(
     if time_field is not None:
         reason = F.coalesce(reason, F.when(F.col("event_time").isNull(), F.lit(BAD_TIME)))
     judged = df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    return jsondoc.fence(judged)
+    return jsondoc.fence(judged) if fenced else judged

@@ -38,21 +38,37 @@ def aggregate_windows(
     """
     if attrs == "latest":
         carried = F.max_by(F.struct("MERCHANT_NO", "DIV", "COUNTRY"), F.struct("partition", "offset"))
+        stats = kept.groupBy(F.col(key_col).alias("key"), F.col(window_col).alias("window_start")).agg(
+            F.count(F.lit(1)).alias("count"),
+            F.max("measure").alias("__max"),
+            F.sum("measure").alias("__sum"),
+            carried.alias("__attrs"),
+        )
+        merchant, div, country = (F.col(f"__attrs.{c}") for c in ("MERCHANT_NO", "DIV", "COUNTRY"))
     else:
-        carried = F.struct(F.min("MERCHANT_NO").alias("MERCHANT_NO"), F.min("DIV").alias("DIV"), F.min("COUNTRY").alias("COUNTRY"))
-    stats = kept.groupBy(F.col(key_col).alias("key"), F.col(window_col).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.max("measure").alias("__max"),
-        F.sum("measure").alias("__sum"),
-        carried.alias("__attrs"),
-    )
+        # The key is MERCHANT_NO:DIV:COUNTRY, so the lengths of the first two
+        # parts locate all three inside it. Packing both lengths into one
+        # number keeps every aggregate fixed-width, so Spark hash-aggregates
+        # instead of sorting, and the lengths come from one record.
+        lengths = F.length("MERCHANT_NO").cast("long") * F.lit(1 << 32) + F.length("DIV").cast("long")
+        stats = kept.groupBy(F.col(key_col).alias("key"), F.col(window_col).alias("window_start")).agg(
+            F.count(F.lit(1)).alias("count"),
+            F.max("measure").alias("__max"),
+            F.sum("measure").alias("__sum"),
+            F.min(lengths).alias("__lengths"),
+        )
+        merchant_len = F.shiftright(F.col("__lengths"), 32).cast("int")
+        div_len = F.col("__lengths").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+        merchant = F.substring(F.col("key"), F.lit(1), merchant_len)
+        div = F.substring(F.col("key"), merchant_len + 2, div_len)
+        country = F.substring(F.col("key"), merchant_len + div_len + 3, F.length("key"))
     return stats.select(
         "key",
         "window_start",
         F.timestamp_millis(F.unix_millis("window_start") + F.lit(size_ms)).alias("window_end"),
-        F.col("__attrs.MERCHANT_NO").alias("MERCHANT_NO"),
-        F.col("__attrs.DIV").alias("DIV"),
-        F.col("__attrs.COUNTRY").alias("COUNTRY"),
+        merchant.alias("MERCHANT_NO"),
+        div.alias("DIV"),
+        country.alias("COUNTRY"),
         "count",
         F.greatest(F.lit(0.0), F.col("__max")).alias("max"),
         (F.col("__sum") / F.col("count")).alias("avg"),

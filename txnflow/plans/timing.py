@@ -28,12 +28,19 @@ def accepted_transactions(
     time_field: str | None = validate.TIME,
     bucket_offsets: int = lateness.DEFAULT_BUCKET_OFFSETS,
 ) -> DataFrame:
-    """Accepted transactions, narrow, partitioned by offset bucket."""
+    """Accepted transactions, narrow, partitioned by offset bucket.
+
+    Every record is judged and the narrow result written once; the filter on
+    validity comes after that, so the parse is neither repeated nor moved,
+    and the partitioning by (topic, partition, bucket) carries through to
+    the stream-time windows.
+    """
     configure(spark)
     raw = topic.read_topic(spark, tables_dir)
     recs = lateness.co_partition_by_bucket(raw, bucket_offsets)
-    judged = validate.transactions(recs, time_field=time_field)
-    return materialize(judged.filter(F.col("valid")).select(*ACCEPTED_COLUMNS))
+    judged = validate.transactions(recs, time_field=time_field, fenced=False)
+    narrow = materialize(judged.select(*ACCEPTED_COLUMNS, "valid"))
+    return narrow.filter(F.col("valid")).drop("valid")
 
 
 def late_data_filter(
@@ -89,7 +96,7 @@ def event_time_fallback(
     """
     configure(spark)
     recs = lateness.co_partition_by_bucket(topic.read_topic(spark, tables_dir), bucket_offsets)
-    docs = validate.with_time_field(validate.with_document(recs), out_col="own_time")
+    docs = validate.with_time_field(validate.with_document(recs, fenced=False), out_col="own_time")
     timed = materialize(docs.select(*ID, lateness.BUCKET, "own_time"))
     with_prior = lateness.with_stream_time(timed, time_col="own_time", out_col="partition_time", inclusive=False)
     return with_prior.select(
