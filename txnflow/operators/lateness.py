@@ -6,9 +6,10 @@ when ``window_start + size + grace <= stream_time``.
 
 A running maximum over a whole topic partition would put the partition in a
 single task. Instead, offsets are cut into fixed-size buckets: the maximum
-of each earlier bucket is prefixed over a small per-bucket table and joined
-back, and the running maximum inside a bucket is a window over that bucket
-only. Each task then holds at most one bucket, whatever the partition size.
+of each earlier bucket is prefixed over a small per-bucket table (itself in
+blocks of buckets) and joined back, and the running maximum inside a bucket
+is a window over that bucket only. Each task then holds at most one bucket,
+whatever the partition size.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ PARTITION_COLS = ["topic", "partition"]
 BUCKET = "offset_bucket"
 # Offsets per bucket; one bucket is the most a task sorts at once.
 DEFAULT_BUCKET_OFFSETS = 1 << 20
+# Buckets per block in the prefix over buckets.
+BUCKETS_PER_BLOCK = 4096
 
 
 def with_offset_bucket(records: DataFrame, bucket_offsets: int = DEFAULT_BUCKET_OFFSETS) -> DataFrame:
@@ -57,11 +60,7 @@ def with_stream_time(
     raising = F.col(time_col) if counts is None else F.when(counts, F.col(time_col))
     millis = F.unix_millis(raising)
     df = df.withColumn("__t", millis)
-    per_bucket = df.groupBy(*PARTITION_COLS, BUCKET).agg(F.max("__t").alias("__bucket_max"))
-    earlier = Window.partitionBy(*PARTITION_COLS).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select(
-        *PARTITION_COLS, BUCKET, F.max("__bucket_max").over(earlier).alias("__before_bucket")
-    )
+    prefix = _earlier_bucket_max(df.groupBy(*PARTITION_COLS, BUCKET).agg(F.max("__t").alias("__bucket_max")))
     upper = 0 if inclusive else -1
     in_bucket = (
         Window.partitionBy(*PARTITION_COLS, BUCKET).orderBy("offset").rowsBetween(Window.unboundedPreceding, upper)
@@ -71,6 +70,33 @@ def with_stream_time(
     return joined.withColumn(out_col, F.timestamp_millis(stream_ms)).drop("__t", "__before_bucket")
 
 
+def _earlier_bucket_max(per_bucket: DataFrame) -> DataFrame:
+    """For each (topic, partition, bucket), the maximum over all earlier
+    buckets of that partition (``__before_bucket``).
+
+    A prefix in two levels, so that no task orders more than
+    ``BUCKETS_PER_BLOCK`` rows however many buckets a partition has: the
+    maxima of earlier blocks of buckets, then of earlier buckets in the same
+    block.
+    """
+    blocks = per_bucket.withColumn("__block", F.floor(F.col(BUCKET) / F.lit(BUCKETS_PER_BLOCK)).cast("long"))
+    earlier_blocks = Window.partitionBy(*PARTITION_COLS).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    block_prefix = (
+        blocks.groupBy(*PARTITION_COLS, "__block")
+        .agg(F.max("__bucket_max").alias("__block_max"))
+        .select(*PARTITION_COLS, "__block", F.max("__block_max").over(earlier_blocks).alias("__before_block"))
+    )
+    earlier_in_block = (
+        Window.partitionBy(*PARTITION_COLS, "__block").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    bucket_prefix = blocks.select(
+        *PARTITION_COLS, BUCKET, "__block", F.max("__bucket_max").over(earlier_in_block).alias("__before_in_block")
+    )
+    return bucket_prefix.join(block_prefix, PARTITION_COLS + ["__block"], "left").select(
+        *PARTITION_COLS, BUCKET, F.greatest("__before_block", "__before_in_block").alias("__before_bucket")
+    )
+
+
 def window_start(ts: Column, size_ms: int) -> Column:
     """Start of the epoch-aligned window of length ``size_ms`` holding ``ts``."""
     ms = F.unix_millis(ts)

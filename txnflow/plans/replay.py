@@ -112,14 +112,18 @@ def replay_stamped_rekey(spark: SparkSession, tables_dir: str, stamp: str = DEFA
 def replay_stamped_window_stats(spark: SparkSession, tables_dir: str, stamp: str = DEFAULT_STAMP) -> DataFrame:
     """One-minute statistics of the stamped replay, timed by the stamp.
 
-    The replay is one partition in file then line order: files are ranked
-    (a small table of file names) and each file is an offset bucket, so the
-    stream time never needs the whole replay in one task.
+    The replay is one partition in file then line order: each file is an
+    offset bucket, ordered by name, so the stream time never needs the whole
+    replay in one task.
     """
     records = _stamped_as_records(spark, tables_dir, stamp)
-    files = records.select("file_path").distinct()
-    ranked = files.withColumn(lateness.BUCKET, F.row_number().over(Window.orderBy("file_path")).cast("long"))
-    ordered = records.join(ranked, "file_path").select(
+    # Files in name order, each an offset bucket: ids from a distributed sort
+    # increase with the name; they are materialized so that they stay fixed.
+    files = materialize(
+        records.select("file_path").distinct().orderBy("file_path")
+        .withColumn(lateness.BUCKET, F.monotonically_increasing_id())
+    )
+    ordered = records.join(files, "file_path").select(
         F.lit("replay").alias("topic"), F.lit(0).alias("partition"), F.col("line_no").cast("long").alias("offset"),
         lateness.BUCKET, "key", "value",
     )
