@@ -8,7 +8,7 @@ costs one partial row per task, not one row per record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.operators import lateness
@@ -94,3 +94,49 @@ def window_stats(
     else:
         kept = lateness.mark_late(accepted, size_ms, grace_ms, time_col=time_col).filter("kept")
     return aggregate_windows(kept, size_ms, key_col=key_col, attrs=attrs)
+
+
+# Arrival-time slice for running statistics; one slice of one key and window
+# is the most a task orders at once.
+ARRIVAL_SLICE_MS = 1000
+
+
+def running_stats(
+    kept: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str],
+    time_col: str = "timestamp",
+    slice_ms: int = ARRIVAL_SLICE_MS,
+) -> DataFrame:
+    """Add the running ``__count``, ``__max`` and ``__sum`` of ``measure`` per
+    group, in ``order_cols`` order (which must start with ``time_col``).
+
+    Rows are cut into arrival slices of ``slice_ms``: totals of earlier slices
+    come from a small per-slice table, and only the rows of one slice are
+    ordered together, so a hot key spreads over many tasks.
+    """
+    slice_col = "__slice"
+    sliced = kept.withColumn(slice_col, F.floor(F.unix_millis(time_col) / F.lit(slice_ms)).cast("long"))
+    per_slice = sliced.groupBy(*group_cols, slice_col).agg(
+        F.count(F.lit(1)).alias("__slice_count"),
+        F.max("measure").alias("__slice_max"),
+        F.sum("measure").alias("__slice_sum"),
+    )
+    earlier = Window.partitionBy(*group_cols).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_slice.select(
+        *group_cols,
+        slice_col,
+        F.sum("__slice_count").over(earlier).alias("__count_before"),
+        F.max("__slice_max").over(earlier).alias("__max_before"),
+        F.sum("__slice_sum").over(earlier).alias("__sum_before"),
+    )
+    within = (
+        Window.partitionBy(*group_cols, slice_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    joined = sliced.join(prefix, group_cols + [slice_col], "left")
+    return joined.select(
+        *[c for c in sliced.columns if c != slice_col],
+        (F.coalesce("__count_before", F.lit(0)) + F.count(F.lit(1)).over(within)).alias("__count"),
+        F.greatest("__max_before", F.max("measure").over(within)).alias("__max"),
+        (F.coalesce("__sum_before", F.lit(0.0)) + F.sum("measure").over(within)).alias("__sum"),
+    )

@@ -177,24 +177,22 @@ def window_changelog(
     kept record in arrival order (record timestamp, then partition and
     offset), as a changelog table emits them. The last revision of each key
     and window equals its row in ``window_stats_five_min``."""
-    from pyspark.sql import Window
-
     accepted = accepted_transactions(spark, tables_dir, bucket_offsets=bucket_offsets)
     kept = lateness.mark_late(accepted, windows.FIVE_MINUTES_MS, windows.GRACE_MS).filter("kept")
-    arrival = (
-        Window.partitionBy("composite_key", "window_start")
-        .orderBy("timestamp", "partition", "offset")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = windows.running_stats(
+        kept.withColumn("key", F.col("composite_key")),
+        ["key", "window_start"],
+        ["timestamp", "partition", "offset"],
     )
-    revisions = kept.select(
-        F.col("composite_key").alias("key"),
+    return running.select(
+        "key",
         "window_start",
         F.timestamp_millis(F.unix_millis("window_start") + F.lit(windows.FIVE_MINUTES_MS)).alias("window_end"),
         "MERCHANT_NO", "DIV", "COUNTRY",
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
-        F.count(F.lit(1)).over(arrival).alias("revision"),
-        F.greatest(F.lit(0.0), F.max("measure").over(arrival)).alias("max"),
-        (F.sum("measure").over(arrival) / F.count(F.lit(1)).over(arrival)).alias("avg"),
+        F.col("__count").alias("revision"),
+        F.greatest(F.lit(0.0), F.col("__max")).alias("max"),
+        (F.col("__sum") / F.col("__count")).alias("avg"),
+        F.col("__count").alias("count"),
     )
-    return revisions.withColumn("count", F.col("revision"))
