@@ -39,3 +39,23 @@ def test_window_aggregate_counts_zero_measures_and_seeds_max_with_zero(spark):
     got = {r.key: r for r in windows.aggregate_windows(df, 60_000).collect()}
     assert (got["k"]["count"], got["k"]["max"], got["k"]["avg"]) == (2, 1.0, 0.5)
     assert (got["n"]["count"], got["n"]["max"], got["n"]["avg"]) == (2, 0.0, -1.5)
+
+
+def test_running_stats_across_arrival_slices(spark):
+    import datetime as dt
+
+    from txnflow.operators import windows
+
+    base = dt.datetime(2024, 6, 3, tzinfo=dt.timezone.utc)
+    measures = [0.5, -1.0, 2.0, 0.25, 1.5, 0.0, 3.0]
+    rows = [("k", 0, i, base + dt.timedelta(milliseconds=300 * i), m) for i, m in enumerate(measures)]
+    rows.append(("other", 0, 99, base, 9.0))
+    df = spark.createDataFrame(rows, "key string, partition int, offset long, timestamp timestamp, measure double")
+    out = windows.running_stats(df, ["key"], ["timestamp", "partition", "offset"], slice_ms=1000)
+    got = [(r["offset"], r["__count"], r["__max"], r["__sum"]) for r in out.filter("key = 'k'").orderBy("offset").collect()]
+    expected, total, top = [], 0.0, None
+    for i, m in enumerate(measures):
+        total += m
+        top = m if top is None else max(top, m)
+        expected.append((i, i + 1, top, total))
+    assert got == expected
