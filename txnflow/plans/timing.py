@@ -12,35 +12,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow import configure, materialize
+from txnflow import configure, materialize, work_dir
 from txnflow.operators import lateness, validate, windows
 from txnflow.sources import topic
 
 ID = ["topic", "partition", "offset"]
+WINDOWED_TOPIC = "streams-test-3"
 ACCEPTED_COLUMNS = ID + [
     lateness.BUCKET, "key", "timestamp", "composite_key", "MERCHANT_NO", "DIV", "COUNTRY", "measure", "event_time",
 ]
 
 
-def accepted_transactions(
+def judged_transactions(
     spark: SparkSession,
     tables_dir: str,
     time_field: str | None = validate.TIME,
     bucket_offsets: int = lateness.DEFAULT_BUCKET_OFFSETS,
 ) -> DataFrame:
-    """Accepted transactions, narrow, partitioned by offset bucket.
+    """Every record judged, narrow, written once to the shared folder.
 
-    Every record is judged and the narrow result written once; the filter on
-    validity comes after that, so the parse is neither repeated nor moved,
-    and the partitioning by (topic, partition, bucket) carries through to
-    the stream-time windows.
+    Raw records are partitioned by (topic, partition, offset bucket), copies
+    dropped and every record judged in that one pass; the filter on validity
+    comes after the write, so the parse is neither repeated nor moved.
     """
     configure(spark)
     raw = topic.read_topic(spark, tables_dir)
     recs = lateness.co_partition_by_bucket(raw, bucket_offsets)
     judged = validate.transactions(recs, time_field=time_field, fenced=False)
-    narrow = materialize(judged.select(*ACCEPTED_COLUMNS, "valid"))
-    return narrow.filter(F.col("valid")).drop("valid")
+    return materialize(judged.select(*ACCEPTED_COLUMNS, "valid", "reason"))
+
+
+def accepted_transactions(
+    spark: SparkSession,
+    tables_dir: str,
+    time_field: str | None = validate.TIME,
+    bucket_offsets: int = lateness.DEFAULT_BUCKET_OFFSETS,
+) -> DataFrame:
+    """Accepted transactions, narrow, with their offset bucket."""
+    judged = judged_transactions(spark, tables_dir, time_field, bucket_offsets)
+    return judged.filter(F.col("valid")).drop("valid", "reason")
+
+
+def run_window_stats(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    size_ms: int = windows.FIVE_MINUTES_MS,
+    grace_ms: int = windows.GRACE_MS,
+) -> str:
+    """The window-statistics job: rejected records go with their reason to
+    ``<out>/quarantine``, and the statistics to the windowed topic
+    ``<out>/topics/topic=streams-test-3`` keyed by key and window start.
+    Returns the output folder."""
+    from txnflow.operators import sinks
+
+    out_dir = out_dir or work_dir(spark, "window-stats")
+    judged = judged_transactions(spark, tables_dir)
+    judged.filter(~F.col("valid")).select(*ID, "key", "reason").write.mode("append").parquet(f"{out_dir}/quarantine")
+    accepted = judged.filter(F.col("valid")).drop("valid", "reason")
+    stats = windows.window_stats(accepted, size_ms, grace_ms).select(*windows.STATS_COLUMNS)
+    value = F.to_json(F.struct("MERCHANT_NO", "DIV", "COUNTRY", "count", "max", "avg"))
+    records = stats.select(
+        F.lit(WINDOWED_TOPIC).alias("topic"), "key", "window_start",
+        sinks.windowed_key(F.col("key"), F.col("window_start")).alias("key_bytes"), value.alias("value"),
+    )
+    records.write.mode("append").partitionBy("topic").parquet(f"{out_dir}/topics")
+    return out_dir
 
 
 def late_data_filter(
