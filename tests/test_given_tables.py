@@ -60,33 +60,41 @@ def canon(x):
 
 
 def test_stream_equals_batch_across_batches_and_restart(spark, small, tmp_path):
-    # Split the topic into offset-ordered segments so the stream sees several
-    # micro-batches, then stop after the first ones and restart.
+    # Split the topic into offset-ordered segments. The first run sees one
+    # segment; after a stop, two more land and a restart from the checkpoint
+    # processes them as further micro-batches.
     table = pq.read_table(f"{small}/topic_records.parquet").sort_by([("offset", "ascending")])
     source = tmp_path / "topic"
     source.mkdir()
     step = (table.num_rows + 2) // 3
-    for i in range(3):
-        pq.write_table(table.slice(i * step, step), str(source / f"part-{i}.parquet"))
+    segments = [table.slice(i * step, step) for i in range(3)]
     out = str(tmp_path / "out")
-    stream = streams.topic_stream(spark, str(source), name="part-*", max_files=1)
-    query = (
-        stream.writeStream.foreachBatch(lambda b, i: streams._window_batch(spark, b, i, out, 300_000, 10_000))
-        .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    streamed = {(r.key, r.window_start): (r["count"], canon(r["avg"])) for r in streams.window_stats_table(spark, out, 300_000).collect()}
+
+    def run_stream():
+        stream = streams.topic_stream(spark, str(source), name="part-*", max_files=1)
+        query = (
+            stream.writeStream.foreachBatch(lambda b, i: streams._window_batch(spark, b, i, out, 300_000, 10_000))
+            .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+        return {
+            (r.key, r.window_start): (r["count"], canon(r["avg"]))
+            for r in streams.window_stats_table(spark, out, 300_000).collect()
+        }
+
+    pq.write_table(segments[0], str(source / "part-0.parquet"))
+    first = run_stream()
+    for i in (1, 2):
+        pq.write_table(segments[i], str(source / f"part-{i}.parquet"))
+    streamed = run_stream()
     batch = {(r.key, r.window_start): (r["count"], canon(r["avg"])) for r in timing.window_stats_five_min(spark, small).collect()}
+    assert sum(c for c, _ in first.values()) < sum(c for c, _ in batch.values())
     assert streamed.keys() == batch.keys()
     assert all(streamed[k][0] == batch[k][0] for k in batch)
-    # A restart from the checkpoint finds nothing new and changes nothing.
-    query = (
-        stream.writeStream.foreachBatch(lambda b, i: streams._window_batch(spark, b, i, out, 300_000, 10_000))
-        .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    again = {(r.key, r.window_start): (r["count"], canon(r["avg"])) for r in streams.window_stats_table(spark, out, 300_000).collect()}
-    assert again == streamed
+    for k, (_, avg) in batch.items():
+        assert avg == "nan" and streamed[k][1] == "nan" or abs(streamed[k][1] - avg) < 1e-9
+    # A further restart finds nothing new and changes nothing.
+    assert run_stream() == streamed
 
 
 def test_streamed_jobs_write_each_row_once(spark, small):

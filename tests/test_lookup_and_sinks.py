@@ -49,7 +49,7 @@ def test_windowed_key_bytes(spark):
     assert bytes(out).hex().upper() == "31323330303030323A303030313A554B00000186DB5890E0"
 
 
-def reference_murmur2(data: bytes) -> int:
+def plain_murmur2(data: bytes) -> int:
     m, mask = 0x5BD1E995, 0xFFFFFFFF
     h = (0x9747B28C ^ len(data)) & mask
     for i in range(len(data) // 4):
@@ -75,7 +75,7 @@ def test_default_partitioner(spark):
     keys = ["", "a", "ab", "abc", "abcd", "10000001:0001:UK", "ÄÖÜ:ß", "x" * 41]
     df = spark.createDataFrame([(k,) for k in keys], "key string")
     got = {r.key: r.partition for r in sinks.with_default_partition(df, 12).collect()}
-    assert got == {k: (reference_murmur2(k.encode()) & 0x7FFFFFFF) % 12 for k in keys}
+    assert got == {k: (plain_murmur2(k.encode()) & 0x7FFFFFFF) % 12 for k in keys}
 
 
 def test_size_limit_policies(spark):

@@ -21,7 +21,7 @@ def normalize(row):
 
 
 @pytest.mark.parametrize("job,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, job, sql, tables):
+def test_matches_sql_statement(spark, data_dir, job, sql, tables):
     folder = str(Path(data_dir) / "sf0.001")
     con = duckdb.connect()
     for t in tables:

@@ -19,7 +19,8 @@ from txnflow.sources import topic
 
 ID = ["topic", "partition", "offset"]
 
-# Reference SQL (DuckDB dialect) for the jobs whose result plain SQL states.
+# SQL (DuckDB dialect) stating the results of the jobs plain SQL can state,
+# used to check them.
 SOURCE_TEXT_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp"
 FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset") AS copy_no FROM topic_records)

@@ -23,7 +23,7 @@ DEFAULT_STAMP = "2024-06-05 08:00:00.000"
 STAMP_FIELD = validate.STAMP
 NOT_ARRAY = "not_array"
 
-# Reference SQL (DuckDB dialect) for the line numbering of ingest_lines.
+# SQL (DuckDB dialect) stating the result of ingest_lines, used to check it.
 INGEST_LINES_SQL = """
 SELECT file_path, 'streams-test-1' AS topic,
        CAST(row_number() OVER (PARTITION BY file_path ORDER BY byte_offset) AS VARCHAR) AS key,
