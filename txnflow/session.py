@@ -51,12 +51,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the shared
+    folder and read it back.
 
     Used where a job reads an intermediate result more than once: the
-    expensive work runs once, the lineage is cut, and a lost executor costs a
-    re-read instead of a recomputation. Partitioning is kept.
+    expensive work runs once, the lineage is cut, a lost executor costs a
+    re-read instead of a recomputation, and each later read scans only the
+    columns and rows it needs.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
