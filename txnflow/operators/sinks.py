@@ -132,3 +132,17 @@ def with_default_partition(df: DataFrame, partitions: int, key_col: str = "key",
         .withColumn(out_col, (h.bitwiseAND(F.lit(0x7FFFFFFF)) % F.lit(partitions)).cast("int"))
         .drop("__hex", "__len", "__h")
     )
+
+
+def write_kafka_stream(df: DataFrame, bootstrap_servers: str, checkpoint: str, key_col: str = "key"):
+    """Start a streaming write of ``topic, key, value`` rows to Kafka (the
+    ``topic`` column routes each row). ``key_col`` may hold text or bytes,
+    such as a windowed key. Needs the Spark Kafka connector on the
+    classpath."""
+    out = df.select(F.col("topic"), F.col(key_col).cast("binary").alias("key"), F.col("value").cast("binary"))
+    return (
+        out.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
