@@ -169,3 +169,10 @@ def test_late_marks(spark, small, topic):
         expected[(t, p, o)] = start + 70_000 > stream[(t, p)]
     got = {(r.topic, r.partition, r.offset): r.kept for r in timing.late_data_filter(spark, small).collect()}
     assert got == expected
+
+
+def test_line_numbers_do_not_depend_on_slices(spark, small):
+    lines = spark.read.parquet(f"{small}/feed_lines.parquet").dropDuplicates(["file_path", "byte_offset"])
+    whole = {(r.file_path, r.byte_offset): r.line_no for r in replay.numbered_lines(lines).collect()}
+    sliced = {(r.file_path, r.byte_offset): r.line_no for r in replay.numbered_lines(lines, slice_bytes=1000).collect()}
+    assert whole == sliced

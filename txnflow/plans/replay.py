@@ -37,13 +37,30 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines").dropDuplicates(["file_path", "byte_offset"])
 
 
-def numbered_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, the 1-based line number within each file, and
-    ``text``, the line without one trailing carriage return."""
-    per_file = Window.partitionBy("file_path").orderBy("byte_offset")
-    return lines.withColumn("line_no", F.row_number().over(per_file)).withColumn(
-        "text", F.regexp_replace("line", "\r$", "")
+# Bytes per slice of a file when numbering its lines; one slice is the most
+# a task orders at once, however large a single file grows.
+LINE_SLICE_BYTES = 1 << 26
+
+
+def numbered_lines(lines: DataFrame, slice_bytes: int = LINE_SLICE_BYTES) -> DataFrame:
+    """Add ``line_no``, the 1-based line number within each file in byte
+    order, and ``text``, the line without one trailing carriage return.
+
+    Lines are numbered within byte slices of a file, and each slice adds the
+    line count of the file's earlier slices, taken from a small per-slice
+    table.
+    """
+    sliced = lines.withColumn("__slice", F.floor(F.col("byte_offset") / F.lit(slice_bytes)).cast("long"))
+    per_slice = sliced.groupBy("file_path", "__slice").agg(F.count(F.lit(1)).alias("__lines"))
+    earlier = Window.partitionBy("file_path").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_slice.select(
+        "file_path", "__slice", F.coalesce(F.sum("__lines").over(earlier), F.lit(0)).alias("__lines_before")
+    )
+    in_slice = Window.partitionBy("file_path", "__slice").orderBy("byte_offset")
+    numbered = sliced.join(before, ["file_path", "__slice"], "left").withColumn(
+        "line_no", (F.col("__lines_before") + F.row_number().over(in_slice)).cast("long")
     )
+    return numbered.drop("__slice", "__lines_before").withColumn("text", F.regexp_replace("line", "\r$", ""))
 
 
 def ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
