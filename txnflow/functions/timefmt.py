@@ -107,7 +107,3 @@ def with_event_time(df, text: Column, out_col: str = "event_time", strict_iso: b
 def format_iso_millis(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC (the session zone must be UTC)."""
     return F.date_format(ts, ISO_MILLIS_UTC)
-
-
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions import jsondoc, timefmt
-from txnflow.operators import validate
 
 MISSING_FIELD = "missing_field"
 MISSING_TIME = "missing_time"
@@ -87,7 +86,3 @@ def fan_out(df: DataFrame, topics: tuple[str, ...], value_cols: tuple[str, ...]
         .withColumn("out_value", F.col("__branch.__value"))
         .drop("__branch")
     )
-
-
-def key_field_reason(doc: Column) -> Column:
-    return validate.key_reason(doc)

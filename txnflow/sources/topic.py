@@ -49,12 +49,16 @@ def read_records(spark: SparkSession, tables_dir: str, name: str = "topic_record
     return distinct_records(read_topic(spark, tables_dir, name))
 
 
-def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream of Parquet segments, from the earliest file."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+def read_topic_stream(
+    spark: SparkSession, folder: str, name: str = "topic_records", max_files: int | None = None
+) -> DataFrame:
+    """The topic as a stream of Parquet segments named ``<name>.parquet`` in
+    ``folder``, from its earliest file. Keep outputs out of that folder: the
+    file source reads its sub-folders as partitions."""
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet").option("pathGlobFilter", f"{name}.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.load(folder)
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
