@@ -2,9 +2,10 @@
 
 The accepted transactions are prepared once per job: raw records are
 hash-partitioned by (topic, partition, offset bucket), copies are dropped
-and every record is judged, all in that one shuffle. The narrow accepted
-rows are then materialized, because the stream-time computation reads them
-twice (per-bucket maxima and the in-bucket running maximum).
+and every record is judged, all in that one shuffle. The narrow judged rows
+are then written as a table bucketed the same way, because the stream-time
+computation reads them more than once (per-bucket maxima and the in-bucket
+running maximum); reading the bucketed table back needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow import configure, materialize, work_dir
+from txnflow.session import materialize_clustered
 from txnflow.operators import lateness, sinks, validate, windows
 from txnflow.sources import topic
 
@@ -39,7 +41,9 @@ def judged_transactions(
     raw = topic.read_topic(spark, tables_dir)
     recs = lateness.co_partition_by_bucket(raw, bucket_offsets)
     judged = validate.transactions(recs, time_field=time_field, fenced=False)
-    return materialize(judged.select(*ACCEPTED_COLUMNS, "valid", "reason"))
+    return materialize_clustered(
+        judged.select(*ACCEPTED_COLUMNS, "valid", "reason"), lateness.PARTITION_COLS + [lateness.BUCKET], "judged"
+    )
 
 
 def accepted_transactions(
@@ -132,7 +136,9 @@ def event_time_fallback(
     configure(spark)
     recs = lateness.co_partition_by_bucket(topic.read_topic(spark, tables_dir), bucket_offsets)
     docs = validate.with_time_field(validate.with_document(recs, fenced=False), out_col="own_time")
-    timed = materialize(docs.select(*ID, lateness.BUCKET, "own_time"))
+    timed = materialize_clustered(
+        docs.select(*ID, lateness.BUCKET, "own_time"), lateness.PARTITION_COLS + [lateness.BUCKET], "timed"
+    )
     with_prior = lateness.with_stream_time(timed, time_col="own_time", out_col="partition_time", inclusive=False)
     return with_prior.select(
         *ID,

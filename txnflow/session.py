@@ -64,3 +64,19 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_clustered(df: DataFrame, columns: list[str], name: str = "stage") -> DataFrame:
+    """Like ``materialize``, but written as a table bucketed by ``columns``.
+
+    Reading it back keeps the hash partitioning by those columns, so later
+    windows, aggregates and joins clustered by them need no shuffle. The
+    table lives in a fresh folder under the shared folder and is registered
+    in the session catalog under a unique name.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, *columns).option("path", path).saveAsTable(table)
+    return spark.table(table)
