@@ -72,9 +72,9 @@ def suffix_fanout(
 
     Evaluating the result stops with an error naming the first row over
     ``write_limit``. The topic's own 1 MiB limit is the default of the
-    writing job (``run_suffix_fanout``) and of the streaming query, which
-    therefore stop on the oversized records the data holds; this view of the
-    rows uses the raised 4 MiB limit so that they can be inspected.
+    writing job (``run_suffix_fanout``), which therefore stops on the
+    oversized records the data holds; this view of the rows, like the
+    streaming query, defaults to the raised 4 MiB limit.
     """
     rows = suffix_fanout_rows(_parsed_records(spark, tables_dir))
     checked = sinks.fail_on_oversized(rows, write_limit, ["topic", "src_partition", "src_offset"])
