@@ -129,6 +129,22 @@ def _predict(model: LanguageModel):
     return run
 
 
+def _accepted(model: LanguageModel):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = [_softmax(model.logits(c)).max() >= model.threshold for c in subword_counts(batch["text"])]
+            yield batch.filter(pa.array(best, pa.bool_()))
+
+    return run
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``identify_languages`` accepts, all columns."""
+    model = fit(docs)
+    spoken = docs.where(F.col("text").rlike(r"\p{L}"))
+    return spoken.limit(0) if model is None else spoken.mapInArrow(_accepted(model), docs.schema)
+
+
 def identify_languages(docs: DataFrame, held_out: Column | None = None) -> DataFrame:
     """Language of every whole text: (doc_id, held_out, lang_pred, score,
     accepted).

@@ -145,6 +145,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+def keep_first(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, all columns."""
+    gone = near_duplicates(docs, shingle_words, percent).where("not kept").select(F.col("doc_id").alias("__gone"))
+    return docs.join(gone, F.col("doc_id") == F.col("__gone"), "left_anti")
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all ``documents``, on shingles of four words."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle_words=4)

@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from txnflow.llm.kernels import LINE_FEED, SPACE, mix, slices, text_bytes, windows, words
 from txnflow.session import materialize
@@ -86,12 +87,21 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     ], axis=1)
 
 
+def _counts(column: pa.Array) -> list[pa.Array]:
+    data, offsets = text_bytes(column)
+    parts = [text_counts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in slices(offsets)]
+    counts = np.concatenate([np.empty((0, len(COUNTS)), np.int64), *parts])
+    return [pa.array(counts[:, k]) for k in range(len(COUNTS))]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, offsets = text_bytes(batch["text"])
-        parts = [text_counts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in slices(offsets)]
-        counts = np.concatenate([np.empty((0, len(COUNTS)), np.int64), *parts])
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(counts[:, k]) for k in range(len(COUNTS)))], ["doc_id", *COUNTS])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], *_counts(batch["text"])], ["doc_id", *COUNTS])
+
+
+def _append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.append_column("__counts", pa.StructArray.from_arrays(_counts(batch["text"]), COUNTS))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -169,27 +179,41 @@ def rules_column(rules: list[list[Condition]]) -> Column:
     return found
 
 
+BASE_FAILED = "(n_words < 10 or 100 * n_repeat_words > 20 * n_words)"
+
+
+def fit_rules(counts: DataFrame, labels: DataFrame) -> list[list[Condition]]:
+    """Rules learned from ``counts`` (text_statistics) and ``labels`` (doc_id,
+    quality; 0 is bad, nulls are ignored), for what the base rule lets pass.
+    Without labels of both kinds there are none."""
+    known = labels.where("quality is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg((F.min("quality") == 0).alias("bad"))
+    share = int(min(1.0, SAMPLE_ROWS / max(1, known.count())) * 1_000_000)
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(3)).alias("fold")
+    rows = counts.where(f"not {BASE_FAILED}").join(chosen, "doc_id").select("doc_id", "bad", fold, *(F.expr(e).alias(n) for n, e in FEATURES.items())).toPandas()
+    return learn_rules(rows.sort_values("doc_id")) if rows["bad"].nunique() == 2 else []
+
+
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Statistics and verdict of every document: doc_id, COUNTS, base_failed,
     rule and kept.
 
-    ``docs`` has doc_id and text, ``labels`` has doc_id and quality (0 is bad;
-    rows with a null are ignored). A document fails the base rule with fewer
-    than 10 words, or when over a fifth of its words lie in five-word runs
-    that the text repeats; null and empty texts therefore fail. ``rule`` is
-    the number of the first learned rule that holds. Without labels of both
-    kinds there are no learned rules. Each input row gives one row.
+    A document fails the base rule with fewer than 10 words, or when over a
+    fifth of its words lie in five-word runs that the text repeats; null and
+    empty texts therefore fail. ``rule`` is the number of the first learned
+    rule that holds. Each input row gives one row.
     """
     counts = materialize(text_statistics(docs), "text-statistics")
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    known = labels.where("quality is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg((F.min("quality") == 0).alias("bad"))
-    share = int(min(1.0, SAMPLE_ROWS / max(1, known.count())) * 1_000_000)
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(3)).alias("fold")
-    # Rules are for what the base rule lets pass.
-    rows = counts.where(~failed).join(chosen, "doc_id").select("bad", fold, *(F.expr(e).alias(n) for n, e in FEATURES.items())).toPandas()
-    rule = rules_column(learn_rules(rows) if rows["bad"].nunique() == 2 else [])
-    return counts.select("*", failed.alias("base_failed"), rule.alias("rule")).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+    rule = rules_column(fit_rules(counts, labels))
+    return counts.select("*", F.expr(BASE_FAILED).alias("base_failed"), rule.alias("rule")).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``quality_verdicts`` keeps, all columns."""
+    rule = rules_column(fit_rules(materialize(text_statistics(docs), "text-statistics"), labels))
+    counted = docs.mapInArrow(_append, StructType([*docs.schema.fields, StructField("__counts", StructType([StructField(c, LongType()) for c in COUNTS]))]))
+    judged = counted.select(F.struct(*docs.columns).alias("doc"), "__counts.*").where(f"not {BASE_FAILED}").where(rule.isNull())
+    return judged.select("doc.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
