@@ -25,6 +25,8 @@ from txnflow.session import materialize
 # 1 - (1 - 0.8^6)^40 = 0.999995, one of similarity 0.3 with 0.03.
 BANDS = 40
 ROWS = 6
+# Documents of a group that a block takes in one go.
+BLOCK_ROWS = 800
 PERMUTATIONS = BANDS * ROWS // 2
 
 _RANDOM = np.random.default_rng(7)
@@ -90,6 +92,34 @@ def _confirm(percent: int):
     return run
 
 
+def _compare(percent: int):
+    def run(block: pa.Table) -> pa.Table:
+        """Links between documents of different components, from the products
+        of their rows in the 0/1 table of documents and shingles."""
+        ids, component, part = (block[c].to_numpy() for c in ("id", "component", "part"))
+        sets = [np.frombuffer(x, np.uint64) for x in block["shingles"].to_pylist()]
+        sizes = np.array(list(map(len, sets)))
+        _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rows, several = np.repeat(np.arange(len(sets)), sizes), counts[columns] > 1
+        columns, rows = (np.cumsum(counts > 1) - 1)[columns[several]], rows[several]
+        order = np.argsort(columns, kind="stable")
+        columns, rows = columns[order], rows[order]
+        shared = np.zeros((len(sets), len(sets)), np.float32)
+        for first in range(0, int((counts > 1).sum()), 4096):
+            a, b = np.searchsorted(columns, [first, first + 4096])
+            table = np.zeros((len(sets), 4096), np.float32)
+            table[rows[a:b], columns[a:b] - first] = 1
+            shared += table @ table.T
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+        linked &= component[:, None] != component
+        if block["a"][0] != block["b"][0]:
+            linked &= part[:, None] != part
+        u, v = np.nonzero(np.triu(linked, 1))
+        return pa.table({"u": ids[u], "v": ids[v]})
+
+    return run
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose shingle sets are similar enough."""
     texts = pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("left")), "u")
@@ -110,9 +140,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Documents with equal sets form one class, and only its smallest doc_id is
     compared further. In every bucket of documents that share a band, all are
     first compared with the smallest one. That joins large groups of copies
-    into one component at a cost linear in their size; afterwards only pairs
-    of one bucket that lie in different components are compared, so that no
-    link is missed.
+    into one component at a cost linear in their size; afterwards buckets that
+    still hold several components are compared in blocks of bounded size, so
+    that no link is missed.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = materialize(docs.mapInArrow(_signatures(shingle_words), "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures")
@@ -127,16 +157,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     stars = buckets.where("doc_id <> pivot").select(F.col("pivot").alias("u"), F.col("doc_id").alias("v")).distinct()
     near = materialize(_links(stars, sets, percent), "links")
 
-    labels = connected_components(near)
-    placed = buckets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = materialize(placed.select("band", "pivot", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")), "placed")
+    # What still lies in different components of a bucket is compared in blocks.
+    labels = connected_components(near).select(F.col("node").alias("doc_id"), "component")
+    placed = buckets.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = placed.join(labels.select(F.col("doc_id").alias("pivot"), F.col("component").alias("group")), "pivot", "left")
+    placed = materialize(placed.select("band", "doc_id", "component", F.coalesce("group", "pivot").alias("group")), "placed")
     open_bands = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band")
-    rest = placed.join(open_bands, "band", "left_semi").where("doc_id <> pivot")
-    other = rest.select("band", F.col("doc_id").alias("v"), F.col("n_shingles").alias("n"), F.col("component").alias("c"))
-    # Sets of very different sizes can't be similar enough.
-    across = rest.join(other, "band").where((F.col("doc_id") < F.col("v")) & (F.col("component") != F.col("c")))
-    across = across.where((100 * F.col("n_shingles") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("n_shingles")))
-    more = materialize(_links(across.select(F.col("doc_id").alias("u"), "v").distinct(), sets, percent), "links")
+    rest = materialize(placed.join(open_bands, "band", "left_semi").select("group", "doc_id", "component").distinct(), "unlinked")
+    parts = rest.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
+    rest = rest.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    blocks = rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    blocks = blocks.select("group", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "component", F.col("doc_id").alias("id")).join(sets, "id")
+    more = materialize(blocks.groupBy("group", "a", "b").applyInArrow(_compare(percent), "u long, v long"), "links")
     labels = connected_components(near.union(more))
 
     named = classes.join(labels.withColumnRenamed("node", "least"), "least", "left").select("digest", F.coalesce("component", "least").alias("component"))
