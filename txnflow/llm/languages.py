@@ -23,7 +23,7 @@ BUCKETS = 1 << 14
 SIZES = (1, 2, 3, 4)
 DIMENSIONS = 16
 # The sample holds about this many rows of each language.
-SAMPLE_ROWS = 800
+SAMPLE_ROWS = 600
 
 
 def subword_counts(column: pa.Array) -> Iterator[np.ndarray]:
@@ -64,13 +64,13 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 8, rate: float = 1.0) -> LanguageModel:
-    """Fit a model on (language, bucket numbers, their counts) rows; every
+    """Fit a model on (language, bucket numbers, their shares) rows; every
     fifth row is held back for the temperature and the rejection threshold."""
     languages = sorted({r[0] for r in rows})
     random = np.random.default_rng(1)
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     linear, bias = np.zeros((DIMENSIONS, len(languages))), np.zeros(len(languages))
-    rows = [(languages.index(name), ids, counts / counts.sum()) for name, ids, counts in rows if len(ids)]
+    rows = [(languages.index(name), ids, shares) for name, ids, shares in rows if len(ids)]
     order = random.permutation(len(rows))
     held, used = order[::5], np.setdiff1d(order, order[::5])
     for epoch in range(epochs):
@@ -100,9 +100,9 @@ def train(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 8, rate:
 
 def _sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(ids := np.flatnonzero(c), c[ids]) for c in subword_counts(batch["text"])]
-        columns = [pa.array([part[k].astype(np.int32).tobytes() for part in found], pa.binary()) for k in (0, 1)]
-        yield pa.RecordBatch.from_arrays([batch["lang"], *columns], ["lang", "ids", "counts"])
+        found = [(ids := np.flatnonzero(c), c[ids] / c.sum()) for c in subword_counts(batch["text"])]
+        columns = [pa.array([part[k].astype(kind).tobytes() for part in found], pa.binary()) for k, kind in enumerate((np.uint16, np.float32))]
+        yield pa.RecordBatch.from_arrays([batch["lang"], *columns], ["lang", "ids", "shares"])
 
 
 def fit(labelled: DataFrame) -> LanguageModel | None:
@@ -115,8 +115,8 @@ def fit(labelled: DataFrame) -> LanguageModel | None:
         return None
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1_000_000, SAMPLE_ROWS * 1_000_000 // n))))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < share[F.col("lang")])
-    rows = chosen.select("lang", "text").mapInArrow(_sparse, "lang string, ids binary, counts binary").orderBy(F.xxhash64("lang", "ids", "counts")).collect()
-    return train([(r["lang"], np.frombuffer(r["ids"], np.int32), np.frombuffer(r["counts"], np.int32)) for r in rows])
+    rows = chosen.select("lang", "text").mapInArrow(_sparse, "lang string, ids binary, shares binary").orderBy(F.xxhash64("lang", "ids", "shares")).toArrow()
+    return train([(lang.as_py(), np.frombuffer(ids.as_buffer(), np.uint16), np.frombuffer(shares.as_buffer(), np.float32)) for lang, ids, shares in zip(*rows.columns)])
 
 
 def _predict(model: LanguageModel):
