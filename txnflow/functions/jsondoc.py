@@ -31,11 +31,15 @@ JSON_WS = "[ \\t\\n\\r]"
 # linear on values of a megabyte or more.
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
+# A string literal (kept as group 1), or an object or array without any inside.
+INNERMOST = "(" + STRING_LITERAL + r")|[\[{](?:" + STRING_LITERAL + r'|[^\[\]{}"])*+[\]}]'
+NESTED_DEPTH = 5
+
 # One complete JSON scalar: string, number, true, false or null.
 SCALAR = (
     r'^(?:"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
     r"|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-    r"|true|false|null)$"
+    r"|true|false|null)\z"
 )
 
 # A JSON number as it may be written after a field name.
@@ -112,7 +116,7 @@ def dedup_doc(doc: Column) -> Column:
 # A flat object: nothing but text between one opening and one closing
 # brace. When such a text parses, its first value ends at its last character,
 # so the full trailing-text check is skipped for most records.
-FLAT_OBJECT = r"^\{[^\[\]{}]*+\}$"
+FLAT_OBJECT = r"^\{[^\[\]{}]*+\}\z"
 
 
 def value_reason(value: Column, trimmed: Column, parsed: Column) -> Column:
@@ -216,6 +220,16 @@ def string_value(doc: Column, name: str) -> Column:
     return F.variant_get(doc[name], "$", "string")
 
 
+def own_fields(raw: Column) -> Column:
+    """An object's text without what stands in nested objects and arrays, down
+    to NESTED_DEPTH levels; flat objects stay as they are."""
+    text = F.regexp_replace(raw, r"\A" + JSON_WS + r"*\{", "")
+    nested = text
+    for _ in range(NESTED_DEPTH):
+        nested = F.regexp_replace(nested, INNERMOST, "$1")
+    return F.when(text.contains("{") | text.contains("["), nested).otherwise(raw)
+
+
 def number_text(raw: Column, doc: Column, name: str, json: Column | None = None) -> Column:
     """A number field's text as written in ``raw``.
 
@@ -224,7 +238,7 @@ def number_text(raw: Column, doc: Column, name: str, json: Column | None = None)
     """
     canonical = field_json(doc, name, json)
     pattern = '"' + re.escape(name).replace('"', '\\"') + '"' + JSON_WS + "*:" + JSON_WS + "*(" + NUMBER + ")"
-    candidates = F.regexp_extract_all(raw, F.lit(pattern), 1)
+    candidates = F.regexp_extract_all(own_fields(raw), F.lit(pattern), 1)
     same = F.filter(candidates, lambda c: c.try_cast("double") == canonical.try_cast("double"))
     return F.coalesce(F.try_element_at(same, F.lit(-1)), canonical)
 

@@ -25,10 +25,10 @@ _DATE_TIME = r"([0-9]{4})-([0-9]{2})-([0-9]{2})"
 _CLOCK = r"([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(?:\.([0-9]{1,9}))?"
 
 # Space-separated, zoneless form; the compact form is rewritten into it.
-SPACED = "^" + _DATE_TIME + " " + _CLOCK + "$"
+SPACED = "^" + _DATE_TIME + " " + _CLOCK + r"\z"
 # ISO-8601 form with a zone.
-ISO_ZONED = "^" + _DATE_TIME + "T" + _CLOCK + r"(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])$"
-COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{3})$"
+ISO_ZONED = "^" + _DATE_TIME + "T" + _CLOCK + r"(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])\z"
+COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{3})\z"
 
 # Output form of normalize_time: ISO-8601 UTC with milliseconds.
 ISO_MILLIS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -61,7 +61,7 @@ def _zone_seconds(text: Column) -> Column:
     """Offset of an ISO text ending in ``Z`` or ``+HH:MM`` / ``-HH:MM``."""
     zone = F.substring(text, -6, 6)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    seconds = sign * (F.substring(zone, 2, 2).cast("int") * 3600 + F.substring(zone, 5, 2).cast("int") * 60)
+    seconds = sign * (F.substring(zone, 2, 2).try_cast("int") * 3600 + F.substring(zone, 5, 2).try_cast("int") * 60)
     return F.when(text.endswith("Z"), F.lit(0)).otherwise(seconds)
 
 

@@ -67,8 +67,19 @@ def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
-    """Trace lines to a text sink (one line per row)."""
-    df.select(F.col(column).alias("value")).write.mode("append").text(path)
+    """Trace lines to a text sink, one line per row: line breaks inside a value
+    are written as ``\\n`` and ``\\r``, a backslash as two."""
+    line = F.col(column)
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        line = F.replace(line, F.lit(plain), F.lit(escaped))
+    df.select(line.alias("value")).write.mode("append").text(path)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The values that ``write_text_lines`` wrote, as column ``line``."""
+    parts = F.split("value", r"\\\\")
+    plain = F.transform(parts, lambda x: F.replace(F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return spark.read.text(path).select(F.array_join(plain, "\\").alias("line"))
 
 
 # ---------------------------------------------------------------------------

@@ -182,7 +182,7 @@ def peek_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = work_dir(spark, "peek-trace")
     rows = message_rows(topic.read_records(spark, tables_dir))
     sinks.write_text_lines(rows.select(ops.trace_line(F.col("key"), F.col("value")).alias("line")), "line", out_dir)
-    return spark.read.text(out_dir).select(F.col("value").alias("line"))
+    return sinks.read_text_lines(spark, out_dir)
 
 
 # ---------------------------------------------------------------------------

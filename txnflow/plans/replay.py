@@ -60,7 +60,7 @@ def numbered_lines(lines: DataFrame, slice_bytes: int = LINE_SLICE_BYTES) -> Dat
     numbered = sliced.join(before, ["file_path", "__slice"], "left").withColumn(
         "line_no", (F.col("__lines_before") + F.row_number().over(in_slice)).cast("long")
     )
-    return numbered.drop("__slice", "__lines_before").withColumn("text", F.regexp_replace("line", "\r$", ""))
+    return numbered.drop("__slice", "__lines_before").withColumn("text", F.regexp_replace("line", r"\r\z", ""))
 
 
 def ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ from txnflow.sources.topic import read_table
 LOOKUP_COLUMNS = ["Id", "Status", "Description"]
 BAD_FIELD_COUNT = "bad_field_count"
 
-# One CSV field after the start of the line or a comma: a quoted field
-# (doubled quotes inside) or any run of non-comma characters.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*+"|[^,]*+)'
+# A comma and the CSV field behind it: a quoted field (doubled quotes inside)
+# or any run of non-comma characters.
+CSV_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 
 def unquote(field: Column) -> Column:
@@ -31,7 +31,7 @@ def unquote(field: Column) -> Column:
 
 def split_csv_line(text: Column) -> Column:
     """The fields of one CSV line, quotes resolved."""
-    return F.transform(F.regexp_extract_all(text, F.lit(CSV_FIELD), 1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD), 1), unquote)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -52,13 +52,13 @@ def read_records(spark: SparkSession, tables_dir: str, name: str = "topic_record
 def read_topic_stream(
     spark: SparkSession, folder: str, name: str = "topic_records", max_files: int | None = None
 ) -> DataFrame:
-    """The topic as a stream of Parquet segments named ``<name>.parquet`` in
-    ``folder``, from its earliest file. Keep outputs out of that folder: the
-    file source reads its sub-folders as partitions."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet").option("pathGlobFilter", f"{name}.parquet")
+    """The table ``<name>.parquet`` in ``folder`` as a stream from its earliest
+    file: one Parquet file, or a folder of part files that may grow."""
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.load(folder)
+    # As a pattern, since the file source takes a plain path for a folder.
+    return reader.load(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
