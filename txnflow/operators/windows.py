@@ -8,7 +8,7 @@ costs one partial row per task, not one row per record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnflow.operators import lateness
@@ -28,6 +28,7 @@ def aggregate_windows(
     key_col: str = "composite_key",
     window_col: str = "window_start",
     attrs: str = "parts",
+    more: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Statistics per ``key_col`` and window over rows that already carry
     ``window_col``, ``measure`` and the key field texts.
@@ -35,7 +36,9 @@ def aggregate_windows(
     ``attrs="parts"`` takes MERCHANT_NO, DIV and COUNTRY as the parts of the
     composite key; ``attrs="latest"`` takes them from the record with the
     highest (partition, offset), as a changelog fold over arrival would.
+    ``more`` names further aggregates, which become columns of the result.
     """
+    added = [column.alias(name) for name, column in (more or {}).items()]
     if attrs == "latest":
         carried = F.max_by(F.struct("MERCHANT_NO", "DIV", "COUNTRY"), F.struct("partition", "offset"))
         stats = kept.groupBy(F.col(key_col).alias("key"), F.col(window_col).alias("window_start")).agg(
@@ -43,6 +46,7 @@ def aggregate_windows(
             F.max("measure").alias("__max"),
             F.sum("measure").alias("__sum"),
             carried.alias("__attrs"),
+            *added,
         )
         merchant, div, country = (F.col(f"__attrs.{c}") for c in ("MERCHANT_NO", "DIV", "COUNTRY"))
     else:
@@ -56,6 +60,7 @@ def aggregate_windows(
             F.max("measure").alias("__max"),
             F.sum("measure").alias("__sum"),
             F.min(lengths).alias("__lengths"),
+            *added,
         )
         merchant_len = F.shiftright(F.col("__lengths"), 32).cast("int")
         div_len = F.col("__lengths").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
@@ -72,6 +77,7 @@ def aggregate_windows(
         "count",
         F.greatest(F.lit(0.0), F.col("__max")).alias("max"),
         (F.col("__sum") / F.col("count")).alias("avg"),
+        *(more or {}),
     )
 
 

@@ -8,6 +8,8 @@ reader of those topics sees.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,12 +93,13 @@ def run_suffix_fanout(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, write_limit: int = sinks.WRITE_LIMIT_BYTES
 ) -> str:
     """Write both topics, stopping at the first oversized row; rejects go to
-    ``<out>/quarantine``. Returns the output folder."""
+    ``<out>/quarantine``, written last, so that a stopped run leaves neither.
+    Returns the output folder."""
     out_dir = out_dir or work_dir(spark, "suffix-fanout")
     parsed = materialize(_parsed_records(spark, tables_dir))
-    suffix_fanout_rejects(parsed).write.mode("append").parquet(f"{out_dir}/quarantine")
     rows = sinks.fail_on_oversized(suffix_fanout_rows(parsed), write_limit, ["topic", "src_partition", "src_offset"])
     sinks.write_topic(rows, f"{out_dir}/topics")
+    suffix_fanout_rejects(parsed).write.mode("append").parquet(f"{out_dir}/quarantine")
     return out_dir
 
 
@@ -105,19 +108,32 @@ def run_suffix_fanout(
 
 
 def rekey_rows(records: DataFrame) -> DataFrame:
-    """Judged rows of the re-key job: ``reason`` NULL for rows to write."""
+    """Judged rows of the re-key job: ``reason`` NULL for rows to write.
+    ``src_topic`` and ``src_key`` are the source record's."""
     keyed = validate.with_key_fields(records)
     reason = F.coalesce(F.col("reason"), validate.key_reason(F.col("doc")))
     return keyed.withColumn("reason", reason).select(
         F.lit(REKEY_TOPIC).alias("topic"),
+        F.col("topic").alias("src_topic"),
         F.col("partition").alias("src_partition"),
         F.col("offset").alias("src_offset"),
+        F.col("key").alias("src_key"),
         F.when(F.col("reason").isNull(), F.col("composite_key")).otherwise(F.col("key")).alias("key"),
         "value",
         "reason",
     )
 
 
+def rekey_rejects(judged: DataFrame, write_limit: int = sinks.WRITE_LIMIT_BYTES) -> DataFrame:
+    """Source records of ``rekey_rows`` that are not written, with the reason."""
+    large = sinks.record_bytes(F.col("key"), F.col("value")) > write_limit
+    reason = F.coalesce("reason", F.when(large, F.lit(sinks.TOO_LARGE)))
+    return judged.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+        F.col("src_topic").alias("topic"), F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset"),
+        F.col("src_key").alias("key"), "value", "reason",
+    )
+
+
 def rekey_split(spark: SparkSession, tables_dir: str, write_limit: int = sinks.WRITE_LIMIT_BYTES):
     """(rows to write, too-large rows, malformed and incomplete records)."""
     judged = rekey_rows(_parsed_records(spark, tables_dir))
@@ -191,19 +207,23 @@ def peek_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 ENRICH_MISSING = [(validate.MERCHANT, validate.MISSING_MERCHANT), (validate.DIV, validate.MISSING_DIV)]
 
 
-def enrichment_rows(records: DataFrame, dim: DataFrame) -> DataFrame:
-    """Judged rows of the enrichment job from parsed records; ``reason`` is
-    NULL for rows to write, whose ``value`` is the enriched object."""
+def judge_enrichment(records: DataFrame) -> DataFrame:
+    """Parsed records with what the enrichment job needs; ``reason`` is NULL
+    for those that it writes."""
     doc = F.col("doc")
     reason = F.col("reason")
     for field, why in ENRICH_MISSING:
         reason = F.coalesce(reason, F.when(~jsondoc.has_field(doc, field), F.lit(why)))
     keyed = validate.with_time_field(validate.with_key_fields(records))
     reason = F.coalesce(reason, F.when(F.col("event_time").isNull(), F.lit(validate.BAD_TIME)))
-    judged = jsondoc.fence(keyed.withColumn("reason", reason))
+    return jsondoc.fence(keyed.withColumn("reason", reason))
+
+
+def enrichment_rows(judged: DataFrame, dim: DataFrame) -> DataFrame:
+    """Output rows of the enrichment job from ``judge_enrichment``."""
     accepted = judged.filter(F.col("reason").isNull()).withColumn("Id", lookups.merchant_div_id())
     enriched = lookup.enrich(accepted, dim)
-    new_doc = ops.normalized_time_doc(doc, F.col("event_time"))
+    new_doc = ops.normalized_time_doc(F.col("doc"), F.col("event_time"))
     new_doc = jsondoc.set_field(new_doc, "Status", jsondoc.string_variant(F.col("Status")))
     new_doc = jsondoc.set_field(new_doc, "Description", jsondoc.string_variant(F.col("Description")))
     return enriched.select(
@@ -211,12 +231,59 @@ def enrichment_rows(records: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def enrichment_rejects(judged: DataFrame) -> DataFrame:
+    """Records that the enrichment job sets aside, with the reason."""
+    return judged.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "key", "value", "reason")
+
+
+def run_enrich_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
+    """Write the enriched topic to ``<out>/topics`` and rejected records with
+    their reason to ``<out>/quarantine``. Returns the output folder."""
+    out_dir = out_dir or work_dir(spark, "enrich")
+    judged = judge_enrichment(_parsed_records(spark, tables_dir))
+    judged = materialize(judged.select("topic", "partition", "offset", "key", "value", "reason", "doc", "MERCHANT_NO", "DIV", "event_time"))
+    sinks.write_topic(enrichment_rows(judged, lookups.lookup_snapshot(spark, tables_dir)), f"{out_dir}/topics")
+    enrichment_rejects(judged).write.mode("append").parquet(f"{out_dir}/quarantine")
+    return out_dir
+
+
 def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transactions with ISO-8601 UTC times and lookup Status and Description."""
-    configure(spark)
-    dim = lookups.lookup_snapshot(spark, tables_dir)
-    rows = enrichment_rows(validate.with_document(topic.read_records(spark, tables_dir)), dim)
-    return rows.select("topic", "key", "value")
+    """Transactions with ISO-8601 UTC times and lookup Status and Description,
+    as the enrichment job writes them."""
+    return sinks.read_topic_folder(spark, f"{run_enrich_transactions(spark, tables_dir)}/topics")
+
+
+# ---------------------------------------------------------------------------
+# Dead letters of the three jobs.
+
+
+def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source record that the timestamp-fix, re-key or enrichment job
+    sets aside, with job and reason, written as one table.
+
+    Raises an error if for any job the records written and those set aside
+    don't add up to the input.
+    """
+    parsed = materialize(_parsed_records(spark, tables_dir).select("topic", "partition", "offset", "key", "value", "reason", "doc"))
+    rekeyed, enriched = rekey_rows(parsed), judge_enrichment(parsed)
+    written = {
+        "suffix_fanout": suffix_fanout_rows(parsed).filter(F.col("topic") == TIMESTAMP_FIX_TOPICS[0]),
+        "rekey_transactions": sinks.split_oversized(rekeyed.filter(F.col("reason").isNull()))[0],
+        "enrich_transactions": enriched.filter(F.col("reason").isNull()),
+    }
+    rejects = {
+        "suffix_fanout": suffix_fanout_rejects(parsed),
+        "rekey_transactions": rekey_rejects(rekeyed),
+        "enrich_transactions": enrichment_rejects(enriched),
+    }
+    letters = reduce(DataFrame.unionByName, [df.withColumn("job", F.lit(job)) for job, df in rejects.items()])
+    letters = materialize(letters.select("job", "topic", "partition", "offset", "key", "value", "reason"), "dead-letters")
+    total = parsed.count()
+    set_aside = {r["job"]: r["count"] for r in letters.groupBy("job").count().collect()}
+    for job, rows in written.items():
+        if (found := rows.count() + set_aside.get(job, 0)) != total:
+            raise RuntimeError(f"{job} wrote or set aside {found} of {total} records")
+    return letters
 
 
 # ---------------------------------------------------------------------------
@@ -255,11 +322,13 @@ def shared_output_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "dead_letters",
     "enrich_transactions",
     "message_upper",
     "peek_trace",
     "rekey_partition_assign",
     "rekey_transactions",
+    "run_enrich_transactions",
     "run_rekey_transactions",
     "run_suffix_fanout",
     "shared_output_topic",

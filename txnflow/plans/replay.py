@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnflow import configure, materialize
+from txnflow import configure, materialize, work_dir
 from txnflow.functions import jsondoc
 from txnflow.operators import lateness, validate, windows
 from txnflow.plans import jobs
@@ -64,12 +64,17 @@ def numbered_lines(lines: DataFrame, slice_bytes: int = LINE_SLICE_BYTES) -> Dat
 
 
 def ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every waiting line as a topic record keyed by its line number."""
+    """Every waiting line as a topic record keyed by its line number, written
+    to the file-backed topic and read back."""
     numbered = numbered_lines(_lines(spark, tables_dir))
-    return numbered.select(
+    records = numbered.select(
         "file_path", F.lit(INGEST_TOPIC).alias("topic"), F.col("line_no").cast("string").alias("key"),
         F.col("text").alias("value"),
     )
+    topics = f"{work_dir(spark, 'ingest')}/topics"
+    records.write.partitionBy("topic").parquet(topics)
+    written = spark.read.schema("file_path string, key string, value string, topic string").parquet(topics)
+    return written.select("file_path", "topic", "key", "value")
 
 
 def _without_bom(text):
@@ -120,7 +125,7 @@ def _stamped_as_records(spark: SparkSession, tables_dir: str, stamp: str) -> Dat
 def replay_stamped_rekey(spark: SparkSession, tables_dir: str, stamp: str = DEFAULT_STAMP) -> DataFrame:
     """Stamped replay through the re-key job."""
     records = _stamped_as_records(spark, tables_dir, stamp).select(
-        F.col("line_no").alias("offset"), F.lit(0).alias("partition"), "key", "value"
+        F.lit(INGEST_TOPIC).alias("topic"), F.lit(0).alias("partition"), F.col("line_no").alias("offset"), "key", "value"
     )
     judged = jobs.rekey_rows(validate.with_document(records))
     return judged.filter(F.col("reason").isNull()).select("topic", "key", "value")
