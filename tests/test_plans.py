@@ -47,6 +47,12 @@ def test_lookup_is_broadcast_when_small(spark, small):
     assert "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize("job", [records.validate_transactions, records.measure_value, records.event_time], ids=lambda f: f.__name__)
+def test_narrow_jobs_shuffle_no_values(spark, small, job):
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(job(spark, small)))
+    assert len(inputs) == 1 and "value#" not in inputs[0]
+
+
 def test_record_jobs_shuffle_only_to_remove_copies(spark, small):
     plan = plan_of(jobs.rekey_transactions(spark, small))
     exchanges = [line for line in plan.splitlines() if re.match(r"\(\d+\) Exchange", line)]

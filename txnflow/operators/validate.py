@@ -78,14 +78,17 @@ def transactions(
     time_field: str | None = TIME,
     require_measure: bool = True,
     fenced: bool = True,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Judge every record against the transaction rules.
 
     Adds ``reason`` (NULL when valid), ``valid``, ``doc``, the key field texts,
     ``composite_key``, ``measure`` and ``event_time``. With ``time_field``
     None, the time is not checked (jobs timed by the record timestamp).
+    ``columns`` names the only columns to return, so that no others are copied
+    through the fence.
     """
-    df = with_key_fields(with_document(records, fenced=fenced))
+    df = with_key_fields(with_document(records, fenced=fenced and columns is None))
     df = with_measure(df)
     if time_field is not None:
         df = with_time_field(df, time_field)
@@ -98,4 +101,6 @@ def transactions(
     if time_field is not None:
         reason = F.coalesce(reason, F.when(F.col("event_time").isNull(), F.lit(BAD_TIME)))
     judged = df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    if columns is not None:
+        judged = judged.select(*columns)
     return jsondoc.fence(judged) if fenced else judged

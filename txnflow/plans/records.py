@@ -49,6 +49,20 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate.with_document(_records(spark, tables_dir))
 
 
+def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record's validity and first failing reason. Records are judged
+    before copies are removed, so that no values are shuffled."""
+    configure(spark)
+    return validate.transactions(topic.read_topic(spark, tables_dir), columns=[*ID, "valid", "reason"]).distinct()
+
+
+def _stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that are JSON objects, copies included, with ``doc``. Jobs with
+    narrow results remove the copies from those."""
+    configure(spark)
+    return validate.with_document(topic.read_topic(spark, tables_dir)).filter(F.col("reason").isNull())
+
+
 def source_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic as keyed text records, one row per record, as stored."""
     return _records(spark, tables_dir).select("key", "value", "topic", "partition", "offset", "timestamp")
@@ -85,13 +99,12 @@ def source_json_open(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record with its validity and first failing reason."""
-    return validate.transactions(_records(spark, tables_dir)).select(*ID, "valid", "reason")
+    return _judged(spark, tables_dir)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records counted per topic, partition and reason."""
-    judged = validate.transactions(_records(spark, tables_dir)).filter(F.col("reason").isNotNull())
-    return judged.groupBy("topic", "partition", "reason").agg(
+    return _judged(spark, tables_dir).filter(F.col("reason").isNotNull()).groupBy("topic", "partition", "reason").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
@@ -100,24 +113,23 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measure_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RESPONSE_TIME read by the lenient numeric rule of the window statistics."""
-    docs = _documents(spark, tables_dir).filter(F.col("reason").isNull())
-    return validate.with_measure(docs).select(*ID, "measure").filter(F.col("measure").isNotNull())
+    measured = validate.with_measure(_stored_documents(spark, tables_dir)).select(*ID, "measure")
+    return measured.filter(F.col("measure").isNotNull()).distinct()
 
 
 def _event_times(spark: SparkSession, tables_dir: str, strict_iso: bool) -> DataFrame:
-    docs = _documents(spark, tables_dir).filter(F.col("reason").isNull())
-    timed = validate.with_time_field(docs, strict_iso=strict_iso)
+    timed = validate.with_time_field(_stored_documents(spark, tables_dir), strict_iso=strict_iso)
     return timed.filter(F.col("event_time").isNotNull())
 
 
 def event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event time from TRANSACTION_TIME in any accepted form, in milliseconds."""
-    return _event_times(spark, tables_dir, strict_iso=False).select(*ID, "event_time")
+    return _event_times(spark, tables_dir, strict_iso=False).select(*ID, "event_time").distinct()
 
 
 def event_time_iso_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event time only from zoned ISO-8601 TRANSACTION_TIME strings."""
-    return _event_times(spark, tables_dir, strict_iso=True).select(*ID, "event_time")
+    return _event_times(spark, tables_dir, strict_iso=True).select(*ID, "event_time").distinct()
 
 
 def normalize_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +137,7 @@ def normalize_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     timed = _event_times(spark, tables_dir, strict_iso=False)
     return timed.select(
         *ID, "key", jsondoc.compact_json(ops.normalized_time_doc(F.col("doc"), F.col("event_time"))).alias("value")
-    )
+    ).distinct()
 
 
 def rekey_composite(spark: SparkSession, tables_dir: str) -> DataFrame:
