@@ -20,6 +20,19 @@ def test_paths_decide_where_nothing_is_declared():
     assert main_text(page) == f"Title\n{LONG}\n{LONG}"
 
 
+def test_text_beside_an_article_card():
+    card = "<article class=card><h3>Also new</h3><p>A short teaser.</p></article>"
+    text = f"<div><h2>Title</h2><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div>"
+    expected = f"Title\n{LONG}\n{LONG}\n{LONG}"
+    assert main_text(f"<body>{text}{card}</body>") == expected
+    assert main_text(f"<body>{card}{text}</body>") == expected
+
+
+def test_scores_decide_within_main():
+    page = f"<main><h1>Title</h1><div><p>{LONG}</p><p>{LONG}</p></div><div><div><span>Get our letters</span></div></div></main>"
+    assert main_text(page) == f"Title\n{LONG}\n{LONG}"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "u", "", 1), (3, "u", "<p", 1), (4, "u", "plain text", 1), (4, "u", "<p>" * 3000 + "deep", 1)], "page_id long, url string, html string, text int")
     rows = sorted((r["page_id"], r["text"], r["n_chars"]) for r in extract_text(pages).collect())

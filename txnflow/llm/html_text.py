@@ -2,8 +2,9 @@
 
 Every text block belongs to a path of tags from the root to the block. Text
 length and punctuation are summed for each path of the page, smoothed over
-the blocks around and fused into one score. Paths with a low score are
-boilerplate, as are parts that HTML or their class name declares to be.
+the blocks around and fused into one score. An article or main element raises
+the score of what it holds, a class name that speaks of boilerplate lowers it.
+Paths with a low score are boilerplate, as are parts that HTML declares to be.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that never hold article text, whatever stands in them.
 OUTSIDE = set("nav footer aside form script style noscript template iframe object svg canvas button select textarea dialog menu head title audio video map".split())
-# Words in a class, id or role that declare a part of the page to be none.
+# Words in a class, id or role that speak against a part of the page.
 DECLARED = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer login masthead menu "
     "modal nav navbar navigation newsletter notice notices pager pagination popup promo related replies search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget respond disqus complementary contentinfo".split()
 )
+# Those of parts that hold much text or article elements of their own; they weigh twice.
+SEPARATE = set("comment comments disqus promo related replies respond sponsored".split())
 # An open element that a new one of the given kind ends, up to the container.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"}), "option": ({"option"}, {"select"})}
 TOKEN = re.compile(
@@ -39,44 +42,65 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|d
 MARKS = re.compile(r"[.,;:!?…。、，！？]")
 # Blocks of a path count from this share of the best path's score on.
 THRESHOLD = 0.2
+# What an article or main element and a declared word make of a score.
+RAISED, LOWERED = 2.0, 0.01
+# Text in declared parts alone is a page's article from this score on: a few sentences.
+LEAST_DECLARED = 1000
+# Elements around the whole page, and those that set parts of it apart.
+WIDE, APART = {"html", "body", "main"}, {"div", "section"}
 
 
 @dataclass
 class Block:
     path: tuple[str, ...]
-    inside: bool  # in an article or main element
-    parts: list[str] = field(default_factory=list)
+    elements: tuple[int, ...]  # the path's elements by number
+    article: int  # the innermost article element, or 0
+    words: frozenset[str]  # declared words of the elements around
+    parts: list[tuple[str, bool, frozenset[str]]] = field(default_factory=list)  # text, linked, declared words of inline elements
     text: str = ""
     linked: int = 0
 
 
-def _declared(tag: str, attributes: str, opened: list[tuple[str, bool]]) -> bool:
-    """Whether the element is declared to be no part of the article."""
-    if tag in OUTSIDE or (tag == "header" and not any(t in ("article", "main") for t, _ in opened)):
+@dataclass
+class Element:
+    tag: str
+    number: int
+    dropped: bool
+    words: frozenset[str]
+
+
+def _dropped(tag: str, attributes: str, opened: list[Element]) -> bool:
+    """Whether HTML declares the element to be no part of the article."""
+    if tag in OUTSIDE or (tag == "header" and not any(e.tag in ("article", "main") for e in opened)):
         return True
+    return tag not in ("html", "body", "article", "main") and bool(HIDDEN.search(attributes))
+
+
+def _words(tag: str, attributes: str) -> frozenset[str]:
+    """The declared words in the element's class, id and role."""
     if tag in ("html", "body", "article", "main") or not attributes:
-        return False
-    names = {w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(m)).lower())}
-    return bool(names & DECLARED) or bool(HIDDEN.search(attributes))
+        return frozenset()
+    return frozenset(w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(m)).lower()) if w in DECLARED)
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The page's blocks of text in order, without declared boilerplate."""
+    """The page's blocks of text in order, without what HTML declares to be none."""
     blocks: list[Block] = []
-    opened: list[tuple[str, bool]] = []
+    opened: list[Element] = []
     current: Block | None = None
-    at = links = 0
+    at = count = 0
+    links = framed = False
 
     def add(text: str) -> None:
         nonlocal current
-        if not text or (opened and opened[-1][1]):
+        if not text or (opened and opened[-1].dropped):
             return
         if current is None:
-            path = tuple(t for t, _ in opened if t not in INLINE)
-            current = Block(path, "article" in path or "main" in path)
+            around = [e for e in opened if e.tag not in INLINE]
+            article = max((e.number for e in around if e.tag == "article"), default=0)
+            current = Block(tuple(e.tag for e in around), tuple(e.number for e in around), article, frozenset().union(*(e.words for e in around)))
             blocks.append(current)
-        current.parts.append(text)
-        current.linked += len(text) if links else 0
+        current.parts.append((text, links, frozenset().union(*(e.words for e in opened if e.tag in INLINE))))
 
     for token in TOKEN.finditer(page):
         add(page[at : token.start()])
@@ -87,7 +111,7 @@ def text_blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             current = None
         if token[2]:
-            if tag in (names := [t for t, _ in opened]):
+            if tag in (names := [e.tag for e in opened]):
                 # An inline end tag doesn't reach out of its block.
                 k = len(names) - 1 - names[::-1].index(tag)
                 if tag not in INLINE or all(t in INLINE for t in names[k:]):
@@ -97,39 +121,81 @@ def text_blocks(page: str) -> list[Block]:
         elif tag not in VOID:
             ended, container = CLOSES.get(tag, (set() if tag in INLINE else {"p"}, {"article", "body", "div", "section", "td", "li", "blockquote"}))
             for k in range(len(opened) - 1, -1, -1):
-                if opened[k][0] in ended:
+                if opened[k].tag in ended:
                     del opened[k:]
                     break
-                if opened[k][0] in container:
+                if opened[k].tag in container:
                     break
-            opened.append((tag, bool(opened and opened[-1][1]) or _declared(tag, token[4], opened)))
-        links = any(t == "a" for t, _ in opened[-4:])
+            count += 1
+            dropped = bool(opened and opened[-1].dropped) or _dropped(tag, token[4], opened) or bool(_words(tag, token[4]))
+            if tag in ("article", "main") and not framed and not dropped:
+                # What holds the page's first article is its frame, whatever its name.
+                framed = True
+                for e in opened:
+                    e.words &= SEPARATE
+            opened.append(Element(tag, count, dropped, _words(tag, token[4])))
+        links = any(e.tag == "a" for e in opened[-4:])
     add(page[at:])
     for block in blocks:
-        block.text = " ".join(html.unescape("".join(block.parts)).split())
+        # A declared inline element goes from a text around it, but not if it holds all of it.
+        if any(not words and text.strip() for text, _, words in block.parts):
+            block.parts = [part for part in block.parts if not part[2]]
+        block.words = block.words.union(*(words for _, _, words in block.parts))
+        block.linked = sum(len(text) for text, linked, _ in block.parts if linked)
+        block.text = " ".join(html.unescape("".join(text for text, _, _ in block.parts)).split())
     return [b for b in blocks if b.text]
 
 
+def _scores(blocks: list[Block], layout: frozenset[str] = frozenset()) -> dict[tuple, float]:
+    """Fused score of every path, apart by declared words. Those in ``layout`` count for nothing."""
+    ratio: dict[tuple, float] = {}
+    for b in blocks:
+        own = max(0, len(b.text) - b.linked) * (RAISED if "article" in b.path or "main" in b.path else 1)
+        if words := b.words - layout:
+            own *= LOWERED ** (2 if words & SEPARATE else 1)
+        ratio[b.path, b.words] = ratio.get((b.path, b.words), 0.0) + own * (1 + len(MARKS.findall(b.text)))
+    near = [ratio[b.path, b.words] for b in blocks]
+    smooth: dict[tuple, float] = {}
+    for k, b in enumerate(blocks):
+        # A declared part gains nothing from the text beside it.
+        around = [near[j] for j in range(max(0, k - 1), min(len(blocks), k + 2)) if blocks[j].words == b.words]
+        smooth[b.path, b.words] = max(smooth.get((b.path, b.words), 0.0), sum(around) / len(around))
+    return {p: (ratio[p] * smooth[p]) ** 0.5 for p in ratio}
+
+
+def _belongs(b: Block, chosen: set[int], articles: set[int]) -> bool:
+    """Whether a block shares an article, or an element with text of its own, with chosen blocks."""
+    if b.article in articles - {0}:
+        return True
+    for k in range(len(b.path) - 2, max(-1, len(b.path) - 4), -1):
+        if b.elements[k] in chosen:
+            return b.path[k] not in WIDE or not APART & set(b.path[k + 1 :])
+    return False
+
+
 def main_text(page: str | None) -> str:
     """The page's article, its blocks in page order on a line each."""
     blocks = text_blocks(page or "")
-    if any(b.inside for b in blocks):
-        blocks = [b for b in blocks if b.inside]
-    ratio: dict[tuple[str, ...], float] = {}
-    for b in blocks:
-        own = max(0, len(b.text) - b.linked)
-        ratio[b.path] = ratio.get(b.path, 0.0) + own * (1 + len(MARKS.findall(b.text)))
-    near = [ratio[b.path] for b in blocks]
-    smooth = {}
+    if not blocks:
+        return ""
+    # Words around the best path are names of the layout; others speak against their blocks.
+    first_scores = _scores(blocks)
+    best = max(first_scores, key=first_scores.__getitem__)
+    layout = best[1]
+    score = _scores(blocks, layout) if layout else first_scores
+    if layout and not {"article", "main"} & set(best[0]) and score[best] < LEAST_DECLARED:
+        return ""
+    limit = THRESHOLD * max(score.values())
+    chosen = [score[b.path, b.words] >= limit or (b.path[-1:] == ("h1",) and "main" in b.path and b.words <= layout) for b in blocks]
+    articles = {b.article for b, c in zip(blocks, chosen) if c}
+    # A heading, list or table shares its surroundings with the text that it belongs to.
+    parents = {b.elements[-2] for b, c in zip(blocks, chosen) if c and len(b.elements) > 1}
+    kept = []
     for k, b in enumerate(blocks):
-        around = near[max(0, k - 1) : k + 2]
-        smooth[b.path] = max(smooth.get(b.path, 0.0), sum(around) / len(around))
-    fused = {p: (ratio[p] * smooth[p]) ** 0.5 for p in ratio}
-    limit = THRESHOLD * max(fused.values(), default=0.0)
-    chosen = {p for p in fused if fused[p] >= limit}
-    # A heading or short list shares its parent with the text that it belongs to.
-    parents = {p[:-1] for p in chosen if len(p) > 1}
-    return "\n".join(b.text for b in blocks if b.inside or b.path in chosen or any(b.path[:n] in parents for n in (len(b.path) - 1, len(b.path) - 2) if n > 0 and b.linked < len(b.text) / 2))
+        own = b.linked < len(b.text) / 2 and b.words <= layout and b.article in articles
+        if chosen[k] or (own and _belongs(b, parents, articles)):
+            kept.append(b.text)
+    return "\n".join(kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
