@@ -33,6 +33,23 @@ def test_scores_decide_within_main():
     assert main_text(page) == f"Title\n{LONG}\n{LONG}"
 
 
+def test_layout_names_around_the_text():
+    side = f"<div class=sidebar><div>About us, in short.</div></div><div id=comments><p>{LONG}</p></div>"
+    text = f"<h1>Title</h1><p>{LONG}</p><p>{LONG} <span class=share>Share</span></p><div class=ad>Buy, now.</div><p>{LONG}</p>"
+    expected = f"Title\n{LONG}\n{LONG}\n{LONG}"
+    assert main_text(f"<body><div class='layout has-sidebar'><article>{text}</article>{side}</div></body>") == expected
+    assert main_text(f"<body><div class='elementor-widget-text-editor'>{text}</div>{side}<div>Imprint</div></body>") == expected
+    assert main_text("<body><div class='has-sidebar'><article><p>Short.</p></article></div></body>") == "Short."
+    assert main_text("<body><div class='cookie-notice'>We use cookies.</div></body>") == ""
+
+
+def test_long_comments_do_not_outweigh_the_text():
+    comments = "<div id=comments>" + f"<article class=comment-body><p>{LONG} {LONG}</p></article>" * 60 + "</div>"
+    text = f"<p>{LONG}</p>" * 8
+    for page in (f"<main><article>{text}</article>{comments}</main>", f"<div class=has-sidebar><div>{text}</div>{comments}</div>"):
+        assert main_text(page) == "\n".join([LONG] * 8)
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "u", "", 1), (3, "u", "<p", 1), (4, "u", "plain text", 1), (4, "u", "<p>" * 3000 + "deep", 1)], "page_id long, url string, html string, text int")
     rows = sorted((r["page_id"], r["text"], r["n_chars"]) for r in extract_text(pages).collect())

@@ -127,7 +127,7 @@ def text_blocks(page: str) -> list[Block]:
                 if opened[k].tag in container:
                     break
             count += 1
-            dropped = bool(opened and opened[-1].dropped) or _dropped(tag, token[4], opened) or bool(_words(tag, token[4]))
+            dropped = bool(opened and opened[-1].dropped) or _dropped(tag, token[4], opened)
             if tag in ("article", "main") and not framed and not dropped:
                 # What holds the page's first article is its frame, whatever its name.
                 framed = True
