@@ -50,6 +50,14 @@ def test_long_comments_do_not_outweigh_the_text():
         assert main_text(page) == "\n".join([LONG] * 8)
 
 
+def test_tables_and_nested_lists_within_the_text():
+    table = "<div><table><tr><th>Year<th>Sum<tr><td>1999<td>12</table></div>"
+    nested = "<ul><li>one<ul><li>inner<ul><li>deep</ul></ul><li>two</ul>"
+    page = f"<body><div><a href=/>Home</a></div><div class=post><p>{LONG}</p>{table}<p>{LONG}</p>{nested}<p>{LONG}</p>{table}</div><div>Imprint</div></body>"
+    cells = "Year\nSum\n1999\n12"
+    assert main_text(page) == f"{LONG}\n{cells}\n{LONG}\none\ninner\ndeep\ntwo\n{LONG}\n{cells}"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "u", "", 1), (3, "u", "<p", 1), (4, "u", "plain text", 1), (4, "u", "<p>" * 3000 + "deep", 1)], "page_id long, url string, html string, text int")
     rows = sorted((r["page_id"], r["text"], r["n_chars"]) for r in extract_text(pages).collect())

@@ -167,7 +167,7 @@ def _belongs(b: Block, chosen: set[int], articles: set[int]) -> bool:
     """Whether a block shares an article, or an element with text of its own, with chosen blocks."""
     if b.article in articles - {0}:
         return True
-    for k in range(len(b.path) - 2, max(-1, len(b.path) - 4), -1):
+    for k in range(len(b.path) - 2, -1, -1):
         if b.elements[k] in chosen:
             return b.path[k] not in WIDE or not APART & set(b.path[k + 1 :])
     return False
@@ -190,10 +190,11 @@ def main_text(page: str | None) -> str:
     articles = {b.article for b, c in zip(blocks, chosen) if c}
     # A heading, list or table shares its surroundings with the text that it belongs to.
     parents = {b.elements[-2] for b, c in zip(blocks, chosen) if c and len(b.elements) > 1}
+    first, last = chosen.index(True), len(chosen) - 1 - chosen[::-1].index(True)
     kept = []
     for k, b in enumerate(blocks):
         own = b.linked < len(b.text) / 2 and b.words <= layout and b.article in articles
-        if chosen[k] or (own and _belongs(b, parents, articles)):
+        if chosen[k] or (own and (first < k < last or _belongs(b, parents, articles))):
             kept.append(b.text)
     return "\n".join(kept)
 
