@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -76,6 +77,34 @@ def test_licences_come_from_headers_or_directories(spark):
     }
 
 
+def test_whole_headers_and_licence_files(spark):
+    # Made-up files with standard headers, wrapped as in source files.
+    gpl = """/* frob - turns knobs
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */
+int main() { return 0; }"""
+    mpl = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at http://mozilla.org/MPL/2.0/.
+import os"""
+    full = {name: (Path(licenses.__file__).parent / "license_texts" / f"{name}.txt").read_text() for name in ("GPL-3.0", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "MIT")}
+    files = {
+        "a.c": (gpl, "GPL-2.0"),
+        "b.c": (gpl.replace("version 2", "version 3"), "GPL-3.0"),
+        "c.py": (mpl, "MPL-2.0"),
+        "d.rs": ("// SPDX-License-Identifier: MIT\nfn main() {}", "MIT"),
+        "e.go": ("#!/bin/x\n# SPDX-License-Identifier: Apache-2.0\n", "Apache-2.0"),
+        "f.c": ("/* SPDX-License-Identifier: GPL-2.0-only */\nint x;", "GPL-2.0"),
+        "g.c": ("// SPDX-License-Identifier: Unheard-Of\nint x;", None),
+    } | {f"{name}/LICENSE": (f"Copyright (c) 2020 Some Body\n\n{text}", name) for name, text in full.items()}
+    found = licenses.scan_licenses(spark.createDataFrame([(k, t) for k, (t, _) in files.items()], "path string, text string"))
+    assert {r["path"]: r["license"] for r in found.collect()} == {k: name for k, (_, name) in files.items()}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
