@@ -71,6 +71,10 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
     return out
 
 
+# Shows whether a tokenizer heeds white space.
+SPACED = b" the  word\tand\n\nthe 12 others.\r\n It "
+
+
 class ChunkEncoder:
     """Encodes texts exactly as the tokenizer does, reusing chunks and words.
 
@@ -86,6 +90,9 @@ class ChunkEncoder:
         self.size = 0
         self.words: dict[bytes, tuple[bytes, str]] = {}
         self.older: dict[bytes, tuple[bytes, str]] = {}
+        # Words can be put together only if the vocabulary ignores white space.
+        words = self.whole(SPACED.split())
+        self.by_words = self.whole([SPACED]) == [(b"".join(ids for ids, _ in words), "".join(plain for _, plain in words))]
 
     def whole(self, texts: list[bytes]) -> list[tuple[bytes, str]]:
         """What the tokenizer makes of each text."""
@@ -117,6 +124,11 @@ class ChunkEncoder:
         """Ids and decoded text of every row; null counts as empty."""
         data, offsets = text_bytes(column)
         for first, end in slices(offsets, SLICE_BYTES):
+            if not self.by_words:
+                bounds = offsets[first : end + 1].tolist()
+                for ids, plain in self.whole([data[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]):
+                    yield ids, plain[:-1]
+                continue
             if self.size > CACHE_BYTES:
                 self.chunks, self.size = {}, 0
             part = data[offsets[first] : offsets[end]]
