@@ -3,6 +3,7 @@
 import random
 
 from txnflow.llm.near_duplicates import keep_first, near_duplicates
+from txnflow.llm.repeated_text import remove_repeats
 
 
 def groups_of_all_pairs(rows, size, percent):
@@ -57,3 +58,16 @@ def test_repeated_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f")], "doc_id long, text string")
     rows = sorted((str(r["doc_id"]), str(r["component_id"]), r["kept"]) for r in near_duplicates(docs).collect())
     assert rows == [("1", "1", True), ("1", "1", True), ("2", "1", False), ("None", "None", True)]
+
+
+def test_a_document_delivered_twice_stays_once(spark):
+    # Made-up texts: the first document has a passage of the later ones, which come twice.
+    dice = random.Random(9)
+    prose = lambda n: " ".join("".join(dice.choices("abcdefghij", k=6)) for _ in range(n))
+    passage = prose(60)
+    first, second = f"{prose(300)} {passage}", f"{passage} {prose(300)}"
+    docs = spark.createDataFrame([(1, first, "a"), (2, second, "b"), (2, second, "b"), (3, None, "c"), (None, "x", "d"), (None, "x", "d")], "doc_id long, text string, source string")
+    kept = keep_first(docs)
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "2", "3", "None", "None"]
+    cleaned = [r["text"] for r in remove_repeats(kept.where("doc_id is not null")).collect() if r["doc_id"] == 2]
+    assert len(cleaned) == 1 and passage not in cleaned[0]

@@ -178,9 +178,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, all columns."""
-    gone = near_duplicates(docs, shingle_words, percent).where("not kept").select(F.col("doc_id").alias("__gone"))
-    return docs.join(gone, F.col("doc_id") == F.col("__gone"), "left_anti")
+    """The rows of ``docs`` that ``near_duplicates`` keeps, all columns. Of rows
+    that repeat a doc_id and text, one stays."""
+    judged = materialize(near_duplicates(docs, shingle_words, percent).where("doc_id is not null").groupBy(F.col("doc_id").alias("__id")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "judged")
+    same = F.col("doc_id") == F.col("__id")
+    repeated = judged.where("kept and n > 1")
+    if repeated.isEmpty():
+        return docs.join(judged, same, "left_anti")
+    # Only the repeated rows are compared by their texts.
+    return docs.join(judged, same, "left_anti").union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
