@@ -65,6 +65,22 @@ def test_odd_pages(spark):
     assert all(n == len(t) for _, t, n in rows)
 
 
+def test_relative_link_targets(spark):
+    base = "http://a.net/x/y/page?q=1#f"
+    expected = {
+        "index2.html": "http://a.net/x/y/index2.html",
+        "../de/x": "http://a.net/x/de/x",
+        "../../../z/.": "http://a.net/z/",
+        "?id=3&amp;n=4": "http://a.net/x/y/page?id=3&n=4",
+        "/r?a=1&amp;b=../c": "http://a.net/r?a=1&b=../c",
+        "https://b.net/w": "https://b.net/w",
+        "//c.net/w": "http://c.net/w",
+        "#top": "http://a.net/x/y/page?q=1#top",
+    }
+    pages = spark.createDataFrame([(base, f'<link rel="canonical" href="{t}">') for t in expected] + [("http://d.net", "<link rel=canonical href=e>")], "url string, html string")
+    assert sorted(r["target"] for r in alias_links(pages).collect()) == sorted([*expected.values(), "http://d.net/e"])
+
+
 def test_blocks_spread_over_aliases(spark):
     rows = [
         (1, "http://a.net/x", '<link rel="canonical" href="http://b.example.org/es/1">', None, "block"),

@@ -50,16 +50,34 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return found
 
 
+def _resolved(target: Column, base: Column) -> Column:
+    """A link target as a full url, as seen from the page at ``base``."""
+    site = F.regexp_extract(base, r"(?s)\A(.*?://[^/?#]*)", 1)
+    path = url_path(base)
+    folder = F.when(path == "", F.lit("/")).otherwise(F.regexp_replace(path, r"[^/]*\z", ""))
+    full = (
+        F.when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?") | target.startswith("#"), F.concat(site, path, F.when(target.startswith("#"), F.regexp_extract(base, r"(?s)\A[^?#]*(\?[^#]*)", 1)).otherwise(F.lit("")), target))
+        .otherwise(F.concat(site, folder, target))
+    )
+    # "." and ".." name folders, also at the end.
+    names = F.split(F.regexp_replace(url_path(full), r"(/\.\.?)\z", "$1/"), "/")
+    names = F.aggregate(names, F.array().cast("array<string>"), lambda way, x: F.when(x == "..", F.slice(way, 1, F.greatest(F.size(way) - 1, F.lit(1)))).when(x == ".", way).otherwise(F.concat(way, F.array(x))))
+    clean = F.concat(F.regexp_extract(full, r"(?s)\A(.*?://[^/?#]*)", 1), F.array_join(names, "/"), F.regexp_extract(full, r"(?s)\A.*?://[^?#]*(.*)", 1))
+    return F.when(url_path(full).rlike(r"/\.\.?(/|\z)"), clean).otherwise(full)
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links (source, target) from each page's url to the canonical url and
-    the redirect target that its html names; relative ones lead to its host."""
+    the redirect target that its html names, relative ones resolved against it."""
     targets = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
     # Most pages name neither; a plain search is cheaper than the patterns.
     named = pages.where("url is not null and html is not null").where(F.lower("html").contains("canonical") | F.lower("html").contains("refresh"))
     links = named.select(F.col("url").alias("source"), F.explode(targets).alias("target")).where("target <> ''")
-    site = F.regexp_extract("source", r"(?s)\A(.*?://[^/?#]*)", 1)
-    target = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).when(F.col("target").startswith("/"), F.concat(site, "target")).otherwise(F.col("target"))
-    return links.select("source", target.alias("target"))
+    target = F.regexp_replace("target", "(?i)&(amp|#38|#x26);", "&")
+    return links.select("source", _resolved(target, F.col("source")).alias("target"))
 
 
 def _node(url: Column) -> Column:
