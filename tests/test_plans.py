@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from txnflow.plans import jobs, lookups, records, timing
+from txnflow.sources import topic
 
 
 def plan_of(df) -> str:
@@ -53,6 +54,13 @@ def test_narrow_jobs_shuffle_no_values(spark, small, job):
     assert len(inputs) == 1 and "value#" not in inputs[0]
 
 
+def test_no_values_are_shuffled_for_statistics_and_lookups(spark, small):
+    judged = timing.judge_by_bucket(topic.read_topic(spark, small))
+    for df in (judged, lookups.lookup_misses(spark, small), timing.window_stats_all_rows(spark, small)):
+        inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(df))
+        assert inputs and not any("value#" in columns for columns in inputs)
+
+
 def test_record_jobs_shuffle_only_to_remove_copies(spark, small):
     plan = plan_of(jobs.rekey_transactions(spark, small))
     exchanges = [line for line in plan.splitlines() if re.match(r"\(\d+\) Exchange", line)]

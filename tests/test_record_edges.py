@@ -31,8 +31,11 @@ def test_text_after_a_flat_object_is_rejected(spark):
 
 def test_numbers_of_nested_fields_are_not_taken(spark):
     raws = ['{"N":10,"T":{"N":1e1}}', '{"T":[{"N":1e1}],"N": 10,"S":"x{","U":"}"}', '{"N":1.0e1}', '{"S":"[\\"","N":10.0,"T":{"a":{"N":10}}}']
+    for depth in (3, 4, 20):
+        nested = '{"N":1e1,"a":' * depth + '["}"]' + "}" * depth
+        raws += ['{"x":%s,"N":10}' % nested, '{"N":10 ,"x":[%s]}' % nested]
     df = spark.createDataFrame([(r,) for r in raws], "raw string").withColumn("doc", F.from_json("raw", jsondoc.DOC_TYPE, jsondoc.PARSE_OPTIONS))
-    assert [r[0] for r in df.select(jsondoc.number_text(F.col("raw"), F.col("doc"), "N")).collect()] == ["10", "10", "1.0e1", "10.0"]
+    assert [r[0] for r in df.select(jsondoc.number_text(F.col("raw"), F.col("doc"), "N")).collect()] == ["10", "10", "1.0e1", "10.0"] + ["10"] * 6
 
 
 def test_first_field_of_a_line_may_be_empty(spark):

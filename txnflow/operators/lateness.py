@@ -32,11 +32,12 @@ def with_offset_bucket(records: DataFrame, bucket_offsets: int = DEFAULT_BUCKET_
 
 
 def co_partition_by_bucket(records: DataFrame, bucket_offsets: int = DEFAULT_BUCKET_OFFSETS) -> DataFrame:
-    """Hash-partition raw records by (topic, partition, bucket) and drop copies.
+    """Hash-partition records by (topic, partition, bucket) and drop copies.
 
     Every later step (copy removal, the in-bucket window, the per-bucket
     maximum and the join back) is clustered by these columns, so this is the
-    only shuffle of the full records.
+    only shuffle of the records. Jobs that don't need the values leave them out
+    before.
     """
     bucketed = with_offset_bucket(records, bucket_offsets)
     clustered = bucketed.repartition(*[F.col(c) for c in PARTITION_COLS], F.col(BUCKET))

@@ -36,12 +36,12 @@ def merchant_div_id() -> F.Column:
 
 
 def accepted_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted transactions (narrow) with their Id."""
-    judged = validate.transactions(topic.read_records(spark, tables_dir))
-    accepted = judged.filter(F.col("valid")).select(
-        *ID, "key", "value", "doc", "composite_key", "MERCHANT_NO", "DIV", "COUNTRY", "measure", "event_time"
-    )
-    return accepted.withColumn("Id", merchant_div_id())
+    """Accepted transactions (narrow) with their Id. Records are judged before
+    copies are removed, so that no values are shuffled."""
+    columns = [*ID, "MERCHANT_NO", "DIV", "measure", "event_time"]
+    judged = validate.transactions(topic.read_topic(spark, tables_dir), columns=[*columns, "valid"])
+    accepted = judged.filter(F.col("valid")).select(*columns).distinct()
+    return accepted.select(*ID, merchant_div_id().alias("Id"), "measure", "event_time")
 
 
 def lookup_first(spark: SparkSession, tables_dir: str) -> DataFrame:

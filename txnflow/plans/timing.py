@@ -1,9 +1,9 @@
 """Event-time jobs: the late-data rule and tumbling-window statistics.
 
-The accepted transactions are prepared once per job: raw records are
-hash-partitioned by (topic, partition, offset bucket), copies are dropped
-and every record is judged, all in that one shuffle. The narrow judged rows
-are then written as a table bucketed the same way, because the stream-time
+The accepted transactions are prepared once per job: records are judged as they
+are read, so that no JSON text is shuffled, and the narrow results are
+hash-partitioned by (topic, partition, offset bucket), where copies are dropped.
+They are written as a table bucketed the same way, because the stream-time
 computation reads them more than once (per-bucket maxima and the in-bucket
 running maximum); reading the bucketed table back needs no further shuffle.
 """
@@ -21,29 +21,30 @@ from txnflow.sources import topic
 ID = ["topic", "partition", "offset"]
 WINDOWED_TOPIC = "streams-test-3"
 ACCEPTED_COLUMNS = ID + [
-    lateness.BUCKET, "key", "timestamp", "composite_key", "MERCHANT_NO", "DIV", "COUNTRY", "measure", "event_time",
+    "key", "timestamp", "composite_key", "MERCHANT_NO", "DIV", "COUNTRY", "measure", "event_time",
 ]
 
 
+def judge_by_bucket(
+    records: DataFrame, time_field: str | None = validate.TIME, bucket_offsets: int = lateness.DEFAULT_BUCKET_OFFSETS
+) -> DataFrame:
+    """Records judged and narrowed, then dealt by (topic, partition, offset
+    bucket), each once."""
+    judged = validate.transactions(records, time_field=time_field, fenced=False, columns=[*ACCEPTED_COLUMNS, "valid", "reason"])
+    return lateness.co_partition_by_bucket(judged, bucket_offsets)
+
+
 def judged_transactions(
     spark: SparkSession,
     tables_dir: str,
     time_field: str | None = validate.TIME,
     bucket_offsets: int = lateness.DEFAULT_BUCKET_OFFSETS,
 ) -> DataFrame:
-    """Every record judged, narrow, written once to the shared folder.
-
-    Raw records are partitioned by (topic, partition, offset bucket), copies
-    dropped and every record judged in that one pass; the filter on validity
-    comes after the write, so the parse is neither repeated nor moved.
-    """
+    """Every record judged, written once to the shared folder. The filter on
+    validity comes after the write, so the parse is neither repeated nor moved."""
     configure(spark)
-    raw = topic.read_topic(spark, tables_dir)
-    recs = lateness.co_partition_by_bucket(raw, bucket_offsets)
-    judged = validate.transactions(recs, time_field=time_field, fenced=False)
-    return materialize_clustered(
-        judged.select(*ACCEPTED_COLUMNS, "valid", "reason"), lateness.PARTITION_COLS + [lateness.BUCKET], "judged"
-    )
+    judged = judge_by_bucket(topic.read_topic(spark, tables_dir), time_field, bucket_offsets)
+    return materialize_clustered(judged, lateness.PARTITION_COLS + [lateness.BUCKET], "judged")
 
 
 def accepted_transactions(
@@ -134,11 +135,9 @@ def event_time_fallback(
     partition had a time gets no row.
     """
     configure(spark)
-    recs = lateness.co_partition_by_bucket(topic.read_topic(spark, tables_dir), bucket_offsets)
-    docs = validate.with_time_field(validate.with_document(recs, fenced=False), out_col="own_time")
-    timed = materialize_clustered(
-        docs.select(*ID, lateness.BUCKET, "own_time"), lateness.PARTITION_COLS + [lateness.BUCKET], "timed"
-    )
+    docs = validate.with_time_field(validate.with_document(topic.read_topic(spark, tables_dir), fenced=False), out_col="own_time")
+    timed = lateness.co_partition_by_bucket(docs.select(*ID, "own_time"), bucket_offsets)
+    timed = materialize_clustered(timed, lateness.PARTITION_COLS + [lateness.BUCKET], "timed")
     with_prior = lateness.with_stream_time(timed, time_col="own_time", out_col="partition_time", inclusive=False)
     return with_prior.select(
         *ID,
@@ -171,8 +170,8 @@ def window_stats_one_min(
 def window_stats_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute statistics counting every accepted record, late or not."""
     configure(spark)
-    judged = validate.transactions(topic.read_records(spark, tables_dir))
-    return _stats(judged.filter(F.col("valid")), windows.FIVE_MINUTES_MS, None)
+    judged = validate.transactions(topic.read_topic(spark, tables_dir), columns=[*ACCEPTED_COLUMNS, "valid"])
+    return _stats(judged.filter(F.col("valid")).distinct(), windows.FIVE_MINUTES_MS, None)
 
 
 def window_stats_record_time(
