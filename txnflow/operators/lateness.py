@@ -50,18 +50,22 @@ def with_stream_time(
     out_col: str = "stream_time",
     inclusive: bool = True,
     counts: Column | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add the highest ``time_col`` among rows of the same topic partition at
     lower offsets (and the row itself when ``inclusive``).
 
     ``counts`` selects which rows raise the stream time (default: rows with a
     non-NULL time). ``df`` must carry ``offset_bucket`` and have unique
-    record ids.
+    record ids. When it lacks some buckets, ``earlier`` holds what
+    ``earlier_bucket_max`` gives for all.
     """
     raising = F.col(time_col) if counts is None else F.when(counts, F.col(time_col))
     millis = F.unix_millis(raising)
     df = df.withColumn("__t", millis)
-    prefix = _earlier_bucket_max(df.groupBy(*PARTITION_COLS, BUCKET).agg(F.max("__t").alias("__bucket_max")))
+    prefix = earlier
+    if prefix is None:
+        prefix = earlier_bucket_max(df.groupBy(*PARTITION_COLS, BUCKET).agg(F.max("__t").alias("__bucket_max")))
     upper = 0 if inclusive else -1
     in_bucket = (
         Window.partitionBy(*PARTITION_COLS, BUCKET).orderBy("offset").rowsBetween(Window.unboundedPreceding, upper)
@@ -71,7 +75,7 @@ def with_stream_time(
     return joined.withColumn(out_col, F.timestamp_millis(stream_ms)).drop("__t", "__before_bucket")
 
 
-def _earlier_bucket_max(per_bucket: DataFrame) -> DataFrame:
+def earlier_bucket_max(per_bucket: DataFrame) -> DataFrame:
     """For each (topic, partition, bucket), the maximum over all earlier
     buckets of that partition (``__before_bucket``).
 
@@ -127,6 +131,7 @@ __all__ = [
     "DEFAULT_BUCKET_OFFSETS",
     "RECORD_ID",
     "co_partition_by_bucket",
+    "earlier_bucket_max",
     "is_kept",
     "mark_late",
     "window_start",

@@ -287,13 +287,14 @@ def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Windowed sink and the shared output topic.
+# Windowed sink.
 
 
 def windowed_records(stats: DataFrame) -> DataFrame:
-    """Window statistics encoded for the windowed topic."""
-    value = F.to_json(
-        F.struct("MERCHANT_NO", "DIV", "COUNTRY", F.col("count"), F.col("max"), F.col("avg"))
+    """Window statistics encoded for the windowed topic; without a count, a
+    record has no value, which withdraws earlier ones of its key."""
+    value = F.when(
+        F.col("count").isNotNull(), F.to_json(F.struct("MERCHANT_NO", "DIV", "COUNTRY", F.col("count"), F.col("max"), F.col("avg")))
     )
     return stats.select(
         "key", "window_start", sinks.windowed_key(F.col("key"), F.col("window_start")).alias("key_bytes"),
@@ -309,18 +310,6 @@ def sink_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).select("key", "window_start", "key_bytes", "value")
 
 
-def shared_output_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three jobs run side by side, all writing streams-test-2; returns
-    what that shared topic holds."""
-    out_dir = work_dir(spark, "shared-topic")
-    shared = f"{out_dir}/topics"
-    fanout = suffix_fanout(spark, tables_dir, sinks.RAISED_LIMIT_BYTES).filter(F.col("topic") == "streams-test-2")
-    sinks.write_topic(fanout, shared)
-    sinks.write_topic(rekey_transactions(spark, tables_dir), shared)
-    sinks.write_topic(message_rows(topic.read_records(spark, tables_dir)), shared)
-    return sinks.read_topic_folder(spark, shared).filter(F.col("topic") == "streams-test-2").select("key", "value")
-
-
 __all__ = [
     "dead_letters",
     "enrich_transactions",
@@ -331,7 +320,6 @@ __all__ = [
     "run_enrich_transactions",
     "run_rekey_transactions",
     "run_suffix_fanout",
-    "shared_output_topic",
     "sink_fail_fast",
     "sink_skip_rejected",
     "sink_windowed",

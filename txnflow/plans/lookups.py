@@ -3,6 +3,7 @@ transactions and window statistics by merchant-division Id."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,16 @@ def lookup_snapshot(spark: SparkSession, tables_dir: str, path: str | None = Non
     return lookup.write_snapshot(spark, _lookup_rows(spark, tables_dir), path).select(*lookup.SNAPSHOT_COLUMNS)
 
 
+def fixed_snapshot(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """The lookup snapshot of a query's first start, which later starts reuse."""
+    try:
+        return spark.read.parquet(path).select(*lookup.SNAPSHOT_COLUMNS)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return lookup_snapshot(spark, tables_dir, path)
+
+
 def merchant_div_id() -> F.Column:
     """Id of a transaction: MERCHANT_NO text directly followed by DIV text."""
     return F.concat(F.col("MERCHANT_NO"), F.col("DIV"))

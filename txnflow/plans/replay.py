@@ -8,12 +8,13 @@ the number of files, not their size, grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow import configure, materialize, work_dir
 from txnflow.functions import jsondoc
 from txnflow.operators import lateness, validate, windows
+from txnflow.operators.order import with_sums_before
 from txnflow.plans import jobs
 from txnflow.sources.topic import read_table
 
@@ -44,23 +45,52 @@ LINE_SLICE_BYTES = 1 << 26
 
 def numbered_lines(lines: DataFrame, slice_bytes: int = LINE_SLICE_BYTES) -> DataFrame:
     """Add ``line_no``, the 1-based line number within each file in byte
-    order, and ``text``, the line without one trailing carriage return.
+    order, and ``text``, the line without one trailing carriage return."""
+    sliced = lines.withColumn("__slice", F.floor(F.col("byte_offset") / F.lit(slice_bytes)).cast("long"))
+    counted = with_sums_before(sliced, ["file_path"], "__slice", "byte_offset", {"__before": F.lit(1)})
+    numbered = counted.withColumn("line_no", F.col("__before") + 1).drop("__slice", "__before")
+    return numbered.withColumn("text", without_return(F.col("line")))
+
+
+def without_return(line: Column) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
+
 
-    Lines are numbered within byte slices of a file, and each slice adds the
-    line count of the file's earlier slices, taken from a small per-slice
-    table.
+def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the text files in ``folder`` with their line numbers:
+    (``file``, ``line_no``, ``line``, and partition columns of the folder).
+
+    A line ends at a line feed only. Spark reads a large file in several pieces;
+    lines are numbered within each piece, and moved up by the lines of the
+    pieces before. The reader drops a byte order mark at the start of a file,
+    which shows in the file's size, and it is put back.
     """
-    sliced = lines.withColumn("__slice", F.floor(F.col("byte_offset") / F.lit(slice_bytes)).cast("long"))
-    per_slice = sliced.groupBy("file_path", "__slice").agg(F.count(F.lit(1)).alias("__lines"))
-    earlier = Window.partitionBy("file_path").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_slice.select(
-        "file_path", "__slice", F.coalesce(F.sum("__lines").over(earlier), F.lit(0)).alias("__lines_before")
-    )
-    in_slice = Window.partitionBy("file_path", "__slice").orderBy("byte_offset")
-    numbered = sliced.join(before, ["file_path", "__slice"], "left").withColumn(
-        "line_no", (F.col("__lines_before") + F.row_number().over(in_slice)).cast("long")
+    lines = spark.read.option("lineSep", "\n").text(folder)
+    parts = [c for c in lines.columns if c != "value"]
+    found = materialize(lines.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("__piece"), F.col("_metadata.file_size").alias("__size"),
+        F.monotonically_increasing_id().alias("__at"), F.col("value").alias("line"), *parts,
+    ), "text-lines")
+    read = found.groupBy("file", "__size").agg(F.sum(F.octet_length("line") + 1).alias("__read"))
+    marked = read.where(F.col("__size") - F.col("__read") >= 2).select("file", F.lit(1).alias("line_no"), F.lit("\ufeff").alias("__mark"))
+    counted = with_sums_before(found, ["file"], "__piece", "__at", {"__before": F.lit(1)})
+    numbered = counted.select("file", (F.col("__before") + 1).alias("line_no"), "line", *parts)
+    whole = F.concat(F.coalesce("__mark", F.lit("")), F.col("line"))
+    return numbered.join(marked, ["file", "line_no"], "left").select("file", "line_no", whole.alias("line"), *parts)
+
+
+def ingest_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every line of the text files in ``folder``, keyed by its line
+    number, to the file-backed topic; returns what was written, with the file."""
+    configure(spark)
+    lines = read_text_files(spark, folder)
+    records = lines.select(
+        *[c for c in lines.columns if c not in ("line_no", "line")], F.lit(INGEST_TOPIC).alias("topic"),
+        F.col("line_no").cast("string").alias("key"), without_return(F.col("line")).alias("value"),
     )
-    return numbered.drop("__slice", "__lines_before").withColumn("text", F.regexp_replace("line", r"\r\z", ""))
+    topics = f"{out_dir or work_dir(spark, 'ingest-files')}/topics"
+    records.write.parquet(topics)
+    return spark.read.parquet(topics)
 
 
 def ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,14 +107,14 @@ def ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.select("file_path", "topic", "key", "value")
 
 
-def _without_bom(text):
+def without_bom(text: Column) -> Column:
     return F.regexp_replace(text, "^\ufeff", "")
 
 
 def stamped_records(lines: DataFrame, stamp: str = DEFAULT_STAMP) -> DataFrame:
     """Parsed lines with the stamp added; ``reason`` set for lines that are
     not exactly one JSON object (they are set aside, the run goes on)."""
-    numbered = numbered_lines(lines).withColumn("__text", _without_bom(F.col("text")))
+    numbered = numbered_lines(lines).withColumn("__text", without_bom(F.col("text")))
     parsed = jsondoc.with_parsed(numbered, "__text")
     stamped = jsondoc.set_field(F.col("doc"), STAMP_FIELD, jsondoc.string_variant(F.lit(stamp)))
     return parsed.select(
@@ -111,7 +141,7 @@ def replay_suffix_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("line_no").alias("offset"),
         F.lit(0).alias("partition"),
         F.col("line_no").cast("string").alias("key"),
-        _without_bom(F.col("text")).alias("value"),
+        without_bom(F.col("text")).alias("value"),
     )
     parsed = jsondoc.with_parsed(records)
     return jobs.suffix_fanout_rows(parsed).select("topic", "key", "value")
@@ -174,18 +204,24 @@ def json_array_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jsondoc.fence(parsed.withColumn("reason", F.when(~ok | ok.isNull(), F.lit(NOT_ARRAY))).drop("__trim"))
 
 
-def json_array_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One record per JSON-object element of each array file, with its
-    1-based position; files that do not parse are set aside."""
-    arrays = json_array_files(spark, tables_dir).filter(F.col("reason").isNull())
-    elements = arrays.select("file_path", F.posexplode("elements").alias("pos", "element"))
+def array_elements(arrays: DataFrame) -> DataFrame:
+    """The JSON objects among the elements of ``json_array_files``, each with
+    its 1-based position."""
+    elements = arrays.filter(F.col("reason").isNull()).select("file_path", F.posexplode("elements").alias("pos", "element"))
     as_json = elements.withColumn("value", F.to_json("element"))
     return as_json.filter(F.substring("value", 1, 1) == "{").select(
         "file_path", (F.col("pos") + 1).cast("int").alias("position"), "value"
     )
 
 
+def json_array_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per JSON-object element of each array file, with its
+    1-based position; files that do not parse are set aside."""
+    return array_elements(json_array_files(spark, tables_dir))
+
+
 __all__ = [
+    "ingest_files",
     "ingest_lines",
     "ingest_stamped",
     "json_array_scan",

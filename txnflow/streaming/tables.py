@@ -3,11 +3,12 @@ update in place."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
 PART = "part"
@@ -32,17 +33,22 @@ def read_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], f"{schema}, {BATCH} long")
 
 
-def run(
+def start(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None = None,
     output_mode: str = "append",
-) -> None:
-    """Run ``handler`` on each micro-batch with a checkpoint until the query
-    ends: when all there is has been processed, or as ``trigger`` says."""
+) -> StreamingQuery:
+    """Start ``handler`` on each micro-batch with a checkpoint. The query ends
+    when all there is has been processed, or as ``trigger`` says."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer.trigger(**(trigger or {"availableNow": True})).start().awaitTermination()
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None, output_mode: str = "append") -> None:
+    """``start``, and wait for the end."""
+    start(stream, handler, checkpoint, trigger, output_mode).awaitTermination()
 
 
 class PartTable:
@@ -67,7 +73,7 @@ class PartTable:
         listed = self.spark.read.schema(f"{PART} long, written long").parquet(batch_folder(f"{self.folder}/versions", batch_id - 1))
         return {row[PART]: row["written"] for row in listed.collect()}
 
-    def read(self, batch_id: int, parts: Iterable[int] | None = None) -> DataFrame:
+    def read(self, batch_id: int, parts: list[int] | None = None) -> DataFrame:
         """The table, or only the given parts, as it was before ``batch_id``."""
         versions = self.versions(batch_id)
         wanted = versions if parts is None else [part for part in parts if part in versions]
@@ -77,12 +83,13 @@ class PartTable:
         folders = [f"{batch_folder(self.folder, versions[part])}/{PART}={part}" for part in wanted]
         return self.spark.read.option("basePath", self.folder).schema(f"{schema}, {BATCH} long").parquet(*folders).drop(BATCH)
 
-    def write(self, batch_id: int, rows: DataFrame, parts: Iterable[int]) -> None:
+    def write(self, batch_id: int, rows: DataFrame, parts: list[int]) -> None:
         """Replace the given parts by ``rows``, which hold no others."""
+        folder = batch_folder(self.folder, batch_id)
+        rows.write.mode("overwrite").partitionBy(PART).parquet(folder)
         # Parts without a row have no folder.
-        rows.write.mode("overwrite").partitionBy(PART).parquet(batch_folder(self.folder, batch_id))
-        held = {row[PART] for row in self.spark.read.parquet(batch_folder(self.folder, batch_id)).select(PART).distinct().collect()} if parts else set()
-        versions = {part: written for part, written in self.versions(batch_id).items() if part not in set(parts)} | dict.fromkeys(held, batch_id)
+        held = values_of(self.spark.read.schema(f"{self.schema}, {PART} long").parquet(folder), F.col(PART))
+        versions = {part: written for part, written in self.versions(batch_id).items() if part not in parts} | dict.fromkeys(held, batch_id)
         listed = self.spark.createDataFrame(list(versions.items()), f"{PART} long, written long")
         write_batch(listed.coalesce(1), f"{self.folder}/versions", batch_id)
 
