@@ -30,7 +30,7 @@ def test_csv_lines(spark):
         2: ("1", "A", "Accepted, partial amount"), 3: ("2", "D", 'Said "no"'), 4: ("3", "A", ""),
         5: ("4", "P", ""), 6: (" 5 ", "a", "x"), 10: ("1", "D", "later"),
     }
-    rejected = {r.line_no for r in lookup_source.lookup_rejects(df).collect()}
+    rejected = {r.line_no for r in lookup_source.judged_rows(df).filter("reason is not null").collect()}
     assert rejected == {7, 8}
     snap = {r.Id: r for r in lookup.snapshot(lookup_source.lookup_rows(df)).collect()}
     assert snap["1"].Status == "A" and snap["1"].rows == 2

@@ -27,7 +27,7 @@ def small(data_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [records.validate_transactions, records.source_json, jobs.rekey_transactions, jobs.enrich_transactions,
+    [records.judged_records, records.source_json_open, jobs.suffix_fanout, jobs.enrich_transactions,
      timing.window_stats_five_min, timing.late_data_filter],
     ids=lambda f: f.__name__,
 )
@@ -48,7 +48,7 @@ def test_lookup_is_broadcast_when_small(spark, small):
     assert "BroadcastHashJoin" in plan
 
 
-@pytest.mark.parametrize("job", [records.validate_transactions, records.measure_value, records.event_time], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("job", [records.judged_records, records.measure_value, records.event_time], ids=lambda f: f.__name__)
 def test_narrow_jobs_shuffle_no_values(spark, small, job):
     inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(job(spark, small)))
     assert len(inputs) == 1 and "value#" not in inputs[0]
@@ -62,6 +62,6 @@ def test_no_values_are_shuffled_for_statistics_and_lookups(spark, small):
 
 
 def test_record_jobs_shuffle_only_to_remove_copies(spark, small):
-    plan = plan_of(jobs.rekey_transactions(spark, small))
+    plan = plan_of(jobs.rekey_split(spark, small)[0])
     exchanges = [line for line in plan.splitlines() if re.match(r"\(\d+\) Exchange", line)]
     assert len(exchanges) == 1

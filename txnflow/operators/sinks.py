@@ -49,6 +49,24 @@ def fail_on_oversized(df: DataFrame, limit: int, describe: list[str]) -> DataFra
     return df.filter(F.when(size > limit, F.raise_error(message)).isNull())
 
 
+REJECTED = "rejected"
+
+
+def write_judged(judged: DataFrame, out_dir: str) -> DataFrame:
+    """Write all rows of ``judged`` in one pass, those with a ``reason`` apart
+    from the others; returns the others. See ``read_rejects``."""
+    judged.withColumn(REJECTED, F.col("reason").isNotNull()).write.mode("append").partitionBy(REJECTED).parquet(out_dir)
+    written = judged.sparkSession.read.schema(f"{judged.schema.toDDL()}, {REJECTED} boolean").parquet(out_dir)
+    return written.filter(~F.col(REJECTED)).drop(REJECTED, "reason")
+
+
+def read_rejects(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
+    """The rows that ``write_judged`` set aside, with their reason. ``schema`` is
+    needed only where nothing at all may have been written."""
+    reader = spark.read.schema(f"{schema}, {REJECTED} boolean") if schema else spark.read
+    return reader.parquet(out_dir).filter(F.col(REJECTED).cast("boolean")).drop(REJECTED)
+
+
 def windowed_key(key: Column, window_start: Column) -> Column:
     """Key bytes of a windowed record: the key's UTF-8 bytes followed by the
     window start as 8 big-endian bytes of epoch milliseconds."""

@@ -52,13 +52,14 @@ def suffix_fanout_rows(records: DataFrame, field: str = TIME, suffix: str = "TES
     )
 
 
-def suffix_fanout_rejects(records: DataFrame, field: str = TIME) -> DataFrame:
-    """Records the timestamp-fix job skips, with the reason."""
+def suffix_fanout_rejects(records: DataFrame, field: str = TIME, more: list[str] | None = None) -> DataFrame:
+    """Records the timestamp-fix job skips, with the reason, and ``more`` of
+    their columns."""
     reason = F.coalesce(
         F.col("reason"), F.when(~jsondoc.has_field(F.col("doc"), field), F.lit(MISSING_TIME))
     )
     return records.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "key", "value", "reason"
+        "topic", "partition", "offset", "key", "value", "reason", *(more or [])
     )
 
 
@@ -141,10 +142,13 @@ def rekey_split(spark: SparkSession, tables_dir: str, write_limit: int = sinks.W
     return ok, too_large, judged.filter(F.col("reason").isNotNull())
 
 
-def rekey_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The re-key job's output rows (oversized and invalid rows set aside)."""
-    ok, _, _ = rekey_split(spark, tables_dir)
-    return ok.select("topic", "key", "value")
+def rekey_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The re-key job's output rows. Malformed, incomplete and oversized records
+    are set aside in the same pass (see ``sinks.read_rejects``)."""
+    judged = rekey_rows(_parsed_records(spark, tables_dir))
+    large = sinks.record_bytes(F.col("key"), F.col("value")) > sinks.WRITE_LIMIT_BYTES
+    judged = judged.withColumn("reason", F.coalesce("reason", F.when(large, F.lit(sinks.TOO_LARGE))))
+    return sinks.write_judged(judged, out_dir or work_dir(spark, "rekeyed")).select("topic", "key", "value")
 
 
 def sink_skip_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow import configure
-from txnflow.operators import lateness, lookup, validate, windows
+from txnflow import configure, work_dir
+from txnflow.operators import lateness, lookup, sinks, validate, windows
 from txnflow.plans import timing
 from txnflow.sources import lookup as lookup_source
 from txnflow.sources import topic
@@ -21,9 +21,12 @@ def _lookup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup_source.lookup_rows(lookup_source.read_lookup_lines(spark, tables_dir))
 
 
-def lookup_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The status CSV as all-text rows in file order."""
-    return _lookup_rows(spark, tables_dir).select("file_path", "line_no", *lookup_source.LOOKUP_COLUMNS)
+def lookup_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The status CSV as all-text rows in file order. Lines without exactly three
+    fields are set aside (see ``sinks.read_rejects``)."""
+    configure(spark)
+    judged = lookup_source.judged_rows(lookup_source.read_lookup_lines(spark, tables_dir))
+    return sinks.write_judged(judged, out_dir or work_dir(spark, "lookup-rows")).drop("text")
 
 
 def lookup_snapshot(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

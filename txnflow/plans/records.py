@@ -4,6 +4,10 @@ Every function takes the Spark session and the folder holding the input
 tables and returns a DataFrame. Landing copies of a record (equal topic,
 partition and offset) count once; all else is per-record work with no
 shuffle beyond the copy removal.
+
+Jobs that can't use every record write the others with their reason, in the
+same pass, to ``out_dir``; ``sinks.read_rejects`` reads them. By default that is
+a fresh folder under the shared one.
 """
 
 from __future__ import annotations
@@ -11,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow import configure
+from txnflow import configure, work_dir
 from txnflow.functions import jsondoc
 from txnflow.operators import records as ops
-from txnflow.operators import validate
+from txnflow.operators import sinks, validate
 from txnflow.sources import topic
 
 ID = ["topic", "partition", "offset"]
@@ -36,6 +40,7 @@ SELECT b.topic, r."partition" AS src_partition, r."offset" AS src_offset, r.key,
 FROM (SELECT DISTINCT key, value, topic, "partition", "offset" FROM topic_records) AS r,
      (VALUES ('branch-a'), ('branch-b')) AS b(topic)
 """
+MISSING_FIELD = "missing_field"
 PAYLOAD_FIELDS = ["MERCHANT_NO", "TRANSACTION_TIME", "DIV", "COUNTRY", "RESPONSE_TIME", "TRANASACTION_TIME"]
 
 
@@ -49,7 +54,7 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate.with_document(_records(spark, tables_dir))
 
 
-def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def judged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record's validity and first failing reason. Records are judged
     before copies are removed, so that no values are shuffled."""
     configure(spark)
@@ -57,10 +62,14 @@ def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that are JSON objects, copies included, with ``doc``. Jobs with
-    narrow results remove the copies from those."""
+    """Records with ``reason`` and ``doc``, copies included. Jobs with narrow
+    results remove the copies from those."""
     configure(spark)
-    return validate.with_document(topic.read_topic(spark, tables_dir)).filter(F.col("reason").isNull())
+    return validate.with_document(topic.read_topic(spark, tables_dir))
+
+
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir or work_dir(spark, name)
 
 
 def source_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,12 +86,12 @@ def skip_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def source_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+def source_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The transaction fields of every JSON-object record as text."""
-    docs = jsondoc.with_field_json(_documents(spark, tables_dir).filter(F.col("reason").isNull()), PAYLOAD_FIELDS)
+    docs = jsondoc.with_field_json(_documents(spark, tables_dir), PAYLOAD_FIELDS)
     raw, doc = F.col("value"), F.col("doc")
     texts = [jsondoc.value_text(raw, doc, f, F.col(f"__json_{f}")).alias(f) for f in PAYLOAD_FIELDS]
-    return docs.select(*ID, "key", *texts)
+    return sinks.write_judged(docs.select(*ID, "key", *texts, "reason"), _out(spark, out_dir, "source-json"))
 
 
 def source_json_open(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,14 +106,18 @@ def source_json_open(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record with its validity and first failing reason."""
-    return _judged(spark, tables_dir)
+def validate_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every record with its validity and first failing reason. The accepted and
+    the rejected ones are written apart."""
+    out = _out(spark, out_dir, "validated")
+    judged = judged_records(spark, tables_dir)
+    accepted = sinks.write_judged(judged, out).withColumn("reason", F.lit(None).cast("string"))
+    return accepted.unionByName(sinks.read_rejects(spark, out, judged.schema.toDDL()))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records counted per topic, partition and reason."""
-    return _judged(spark, tables_dir).filter(F.col("reason").isNotNull()).groupBy("topic", "partition", "reason").agg(
+    return judged_records(spark, tables_dir).filter(F.col("reason").isNotNull()).groupBy("topic", "partition", "reason").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
@@ -113,38 +126,41 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measure_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RESPONSE_TIME read by the lenient numeric rule of the window statistics."""
-    measured = validate.with_measure(_stored_documents(spark, tables_dir)).select(*ID, "measure")
+    objects = _stored_documents(spark, tables_dir).filter(F.col("reason").isNull())
+    measured = validate.with_measure(objects).select(*ID, "measure")
     return measured.filter(F.col("measure").isNotNull()).distinct()
 
 
-def _event_times(spark: SparkSession, tables_dir: str, strict_iso: bool) -> DataFrame:
+def _timed(spark: SparkSession, tables_dir: str, strict_iso: bool = False) -> DataFrame:
+    """Records with their event time, or the reason why they have none."""
     timed = validate.with_time_field(_stored_documents(spark, tables_dir), strict_iso=strict_iso)
-    return timed.filter(F.col("event_time").isNotNull())
+    return timed.withColumn("reason", F.coalesce("reason", F.when(F.col("event_time").isNull(), F.lit(validate.BAD_TIME))))
 
 
 def event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event time from TRANSACTION_TIME in any accepted form, in milliseconds."""
-    return _event_times(spark, tables_dir, strict_iso=False).select(*ID, "event_time").distinct()
+    return _timed(spark, tables_dir, strict_iso=False).filter(F.col("event_time").isNotNull()).select(*ID, "event_time").distinct()
 
 
 def event_time_iso_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event time only from zoned ISO-8601 TRANSACTION_TIME strings."""
-    return _event_times(spark, tables_dir, strict_iso=True).select(*ID, "event_time").distinct()
+    return _timed(spark, tables_dir, strict_iso=True).filter(F.col("event_time").isNotNull()).select(*ID, "event_time").distinct()
 
 
-def normalize_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def normalize_time(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """TRANSACTION_TIME rewritten as ISO-8601 UTC milliseconds, other fields kept."""
-    timed = _event_times(spark, tables_dir, strict_iso=False)
-    return timed.select(
-        *ID, "key", jsondoc.compact_json(ops.normalized_time_doc(F.col("doc"), F.col("event_time"))).alias("value")
-    ).distinct()
+    new_value = jsondoc.compact_json(ops.normalized_time_doc(F.col("doc"), F.col("event_time")))
+    value = F.when(F.col("reason").isNull(), new_value).otherwise(F.col("value"))
+    rows = _timed(spark, tables_dir).select(*ID, "key", value.alias("value"), "reason").distinct()
+    return sinks.write_judged(rows, _out(spark, out_dir, "normalized"))
 
 
-def rekey_composite(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rekey_composite(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Transactions re-keyed by MERCHANT_NO:DIV:COUNTRY, value unchanged."""
-    docs = _documents(spark, tables_dir).filter(F.col("reason").isNull())
-    keyed = validate.with_key_fields(docs).filter(validate.key_reason(F.col("doc")).isNull())
-    return ops.rekey(keyed).select(*ID, "key", "value")
+    keyed = validate.with_key_fields(_documents(spark, tables_dir))
+    keyed = keyed.withColumn("reason", F.coalesce("reason", validate.key_reason(F.col("doc"))))
+    key = F.when(F.col("reason").isNull(), F.col("composite_key")).otherwise(F.col("key"))
+    return sinks.write_judged(keyed.select(*ID, key.alias("key"), "value", "reason"), _out(spark, out_dir, "rekeyed"))
 
 
 def filter_prefix(spark: SparkSession, tables_dir: str, prefix: str = "Message_") -> DataFrame:
@@ -158,23 +174,26 @@ def map_upper(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.upper_values(recs).select(*ID, "key", "value")
 
 
-def _with_field(spark: SparkSession, tables_dir: str, field: str) -> DataFrame:
-    docs = _documents(spark, tables_dir).filter(F.col("reason").isNull())
-    return docs.filter(jsondoc.has_field(F.col("doc"), field))
+def _suffixed(spark: SparkSession, tables_dir: str, field: str, suffix: str, times: int, out_dir: str) -> DataFrame:
+    docs = _documents(spark, tables_dir)
+    missing = F.when(~jsondoc.has_field(F.col("doc"), field), F.lit(MISSING_FIELD))
+    edited = ops.suffix_field(docs, field, suffix, times=times, out_col="edited").withColumn("reason", F.coalesce("reason", missing))
+    value = F.when(F.col("reason").isNull(), F.col("edited")).otherwise(F.col("value"))
+    return sinks.write_judged(edited.select(*ID, "key", value.alias("value"), "reason"), out_dir)
 
 
 def map_field_suffix(
-    spark: SparkSession, tables_dir: str, field: str = "TRANSACTION_TIME", suffix: str = "TEST"
+    spark: SparkSession, tables_dir: str, field: str = "TRANSACTION_TIME", suffix: str = "TEST", out_dir: str | None = None
 ) -> DataFrame:
     """``field`` of each JSON transaction with ``suffix`` appended, in place."""
-    docs = _with_field(spark, tables_dir, field)
-    return ops.suffix_field(docs, field, suffix, times=1).select(*ID, "key", "value")
+    return _suffixed(spark, tables_dir, field, suffix, 1, _out(spark, out_dir, "suffixed"))
 
 
-def map_record(spark: SparkSession, tables_dir: str, field: str = "TRANSACTION_TIME", suffix: str = "TEST") -> DataFrame:
+def map_record(
+    spark: SparkSession, tables_dir: str, field: str = "TRANSACTION_TIME", suffix: str = "TEST", out_dir: str | None = None
+) -> DataFrame:
     """Key kept and the suffix edit applied on top of the first edit."""
-    docs = _with_field(spark, tables_dir, field)
-    return ops.suffix_field(docs, field, suffix, times=2).select(*ID, "key", "value")
+    return _suffixed(spark, tables_dir, field, suffix, 2, _out(spark, out_dir, "suffixed-twice"))
 
 
 def sink_json(spark: SparkSession, tables_dir: str) -> DataFrame:

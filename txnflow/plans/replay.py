@@ -8,12 +8,14 @@ the number of files, not their size, grows with the data.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow import configure, materialize, work_dir
 from txnflow.functions import jsondoc
-from txnflow.operators import lateness, validate, windows
+from txnflow.operators import lateness, sinks, validate, windows
 from txnflow.operators.order import with_sums_before
 from txnflow.plans import jobs
 from txnflow.sources.topic import read_table
@@ -127,23 +129,31 @@ def stamped_records(lines: DataFrame, stamp: str = DEFAULT_STAMP) -> DataFrame:
     )
 
 
-def ingest_stamped(spark: SparkSession, tables_dir: str, stamp: str = DEFAULT_STAMP) -> DataFrame:
-    """JSON-object lines published with one run-wide TRANASACTION_TIME stamp."""
-    rows = stamped_records(_lines(spark, tables_dir), stamp)
-    return rows.filter(F.col("reason").isNull()).select("file_path", "key", "key_bytes", "value")
+def ingest_stamped(spark: SparkSession, tables_dir: str, stamp: str | None = DEFAULT_STAMP, out_dir: str | None = None) -> DataFrame:
+    """JSON-object lines published with one run-wide TRANASACTION_TIME stamp,
+    None for the time at which the run starts; other lines are set aside (see
+    ``sinks.read_rejects``)."""
+    rows = stamped_records(_lines(spark, tables_dir), stamp or run_stamp())
+    written = sinks.write_judged(rows, out_dir or work_dir(spark, "ingest-stamped"))
+    return written.select("file_path", "key", "key_bytes", "value")
+
+
+def run_stamp() -> str:
+    """The time at which a run starts, in UTC, as the producer stamps it."""
+    return datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")[:-3]
 
 
-def replay_suffix_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replayed lines through the timestamp-fix job (both topics)."""
+def replay_suffix_fanout(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replayed lines through the timestamp-fix job (both topics). Lines that it
+    can't use are written with their reason to ``<out>/quarantine``."""
     numbered = numbered_lines(_lines(spark, tables_dir))
     records = numbered.select(
-        "file_path",
-        F.col("line_no").alias("offset"),
-        F.lit(0).alias("partition"),
-        F.col("line_no").cast("string").alias("key"),
-        without_bom(F.col("text")).alias("value"),
+        F.lit(INGEST_TOPIC).alias("topic"), "file_path", F.col("line_no").alias("offset"), F.lit(0).alias("partition"),
+        F.col("line_no").cast("string").alias("key"), without_bom(F.col("text")).alias("value"),
     )
-    parsed = jsondoc.with_parsed(records)
+    parsed = materialize(jsondoc.with_parsed(records), "parsed-lines")
+    rejects = jobs.suffix_fanout_rejects(parsed, more=["file_path"])
+    rejects.write.mode("append").parquet(f"{out_dir or work_dir(spark, 'replay-fanout')}/quarantine")
     return jobs.suffix_fanout_rows(parsed).select("topic", "key", "value")
 
 
@@ -152,13 +162,14 @@ def _stamped_as_records(spark: SparkSession, tables_dir: str, stamp: str) -> Dat
     return rows.select("file_path", "line_no", "key", "value")
 
 
-def replay_stamped_rekey(spark: SparkSession, tables_dir: str, stamp: str = DEFAULT_STAMP) -> DataFrame:
-    """Stamped replay through the re-key job."""
+def replay_stamped_rekey(spark: SparkSession, tables_dir: str, stamp: str = DEFAULT_STAMP, out_dir: str | None = None) -> DataFrame:
+    """Stamped replay through the re-key job; records that lack a key field are
+    set aside (see ``sinks.read_rejects``)."""
     records = _stamped_as_records(spark, tables_dir, stamp).select(
         F.lit(INGEST_TOPIC).alias("topic"), F.lit(0).alias("partition"), F.col("line_no").alias("offset"), "key", "value"
     )
     judged = jobs.rekey_rows(validate.with_document(records))
-    return judged.filter(F.col("reason").isNull()).select("topic", "key", "value")
+    return sinks.write_judged(judged, out_dir or work_dir(spark, "replay-rekeyed")).select("topic", "key", "value")
 
 
 def replay_stamped_window_stats(spark: SparkSession, tables_dir: str, stamp: str = DEFAULT_STAMP) -> DataFrame:
@@ -214,10 +225,14 @@ def array_elements(arrays: DataFrame) -> DataFrame:
     )
 
 
-def json_array_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def json_array_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One record per JSON-object element of each array file, with its
-    1-based position; files that do not parse are set aside."""
-    return array_elements(json_array_files(spark, tables_dir))
+    1-based position; files that don't parse are listed in
+    ``<out>/unreadable``."""
+    arrays = materialize(json_array_files(spark, tables_dir), "array-files")
+    unreadable = arrays.filter(F.col("reason").isNotNull()).select("file_path", "reason")
+    unreadable.write.mode("append").parquet(f"{out_dir or work_dir(spark, 'array-scan')}/unreadable")
+    return array_elements(arrays)
 
 
 __all__ = [

@@ -58,6 +58,10 @@ def accepted_transactions(
     return judged.filter(F.col("valid")).drop("valid", "reason")
 
 
+def _write_quarantine(judged: DataFrame, out_dir: str) -> None:
+    judged.filter(~F.col("valid")).select(*ID, "key", "reason").write.mode("append").parquet(f"{out_dir}/quarantine")
+
+
 def run_window_stats(
     spark: SparkSession,
     tables_dir: str,
@@ -71,7 +75,7 @@ def run_window_stats(
     Returns the output folder."""
     out_dir = out_dir or work_dir(spark, "window-stats")
     judged = judged_transactions(spark, tables_dir)
-    judged.filter(~F.col("valid")).select(*ID, "key", "reason").write.mode("append").parquet(f"{out_dir}/quarantine")
+    _write_quarantine(judged, out_dir)
     accepted = judged.filter(F.col("valid")).drop("valid", "reason")
     stats = windows.window_stats(accepted, size_ms, grace_ms).select(*windows.STATS_COLUMNS)
     value = F.to_json(F.struct("MERCHANT_NO", "DIV", "COUNTRY", "count", "max", "avg"))
@@ -127,23 +131,24 @@ def out_of_order_records(
 
 
 def event_time_fallback(
-    spark: SparkSession, tables_dir: str, bucket_offsets: int = lateness.DEFAULT_BUCKET_OFFSETS
+    spark: SparkSession, tables_dir: str, bucket_offsets: int = lateness.DEFAULT_BUCKET_OFFSETS, out_dir: str | None = None
 ) -> DataFrame:
     """An event time for every record: its own, else its partition's time so far.
 
     A record that needs the fallback before any earlier record of its
-    partition had a time gets no row.
+    partition had a time is set aside in ``out_dir``.
     """
     configure(spark)
     docs = validate.with_time_field(validate.with_document(topic.read_topic(spark, tables_dir), fenced=False), out_col="own_time")
     timed = lateness.co_partition_by_bucket(docs.select(*ID, "own_time"), bucket_offsets)
     timed = materialize_clustered(timed, lateness.PARTITION_COLS + [lateness.BUCKET], "timed")
     with_prior = lateness.with_stream_time(timed, time_col="own_time", out_col="partition_time", inclusive=False)
-    return with_prior.select(
-        *ID,
-        F.coalesce("own_time", "partition_time").alias("event_time"),
-        F.col("own_time").isNull().alias("fallback"),
-    ).filter(F.col("event_time").isNotNull())
+    event_time = F.coalesce("own_time", "partition_time")
+    rows = with_prior.select(
+        *ID, event_time.alias("event_time"), F.col("own_time").isNull().alias("fallback"),
+        F.when(event_time.isNull(), F.lit("no_time")).alias("reason"),
+    )
+    return sinks.write_judged(rows, out_dir or work_dir(spark, "event-times"))
 
 
 def _stats(accepted: DataFrame, size_ms: int, grace_ms: int | None, **kw) -> DataFrame:
@@ -151,12 +156,14 @@ def _stats(accepted: DataFrame, size_ms: int, grace_ms: int | None, **kw) -> Dat
 
 
 def window_stats_five_min(
-    spark: SparkSession, tables_dir: str, bucket_offsets: int = lateness.DEFAULT_BUCKET_OFFSETS
+    spark: SparkSession, tables_dir: str, bucket_offsets: int = lateness.DEFAULT_BUCKET_OFFSETS, out_dir: str | None = None
 ) -> DataFrame:
     """Per merchant, division and country: count, max and mean response time in
-    five-minute windows, late records dropped after 10 seconds of grace."""
-    accepted = accepted_transactions(spark, tables_dir, bucket_offsets=bucket_offsets)
-    return _stats(accepted, windows.FIVE_MINUTES_MS, windows.GRACE_MS)
+    five-minute windows, late records dropped after 10 seconds of grace. Rejected
+    records are written with their reason to ``<out>/quarantine``."""
+    judged = judged_transactions(spark, tables_dir, bucket_offsets=bucket_offsets)
+    _write_quarantine(judged, out_dir or work_dir(spark, "window-stats"))
+    return _stats(judged.filter(F.col("valid")), windows.FIVE_MINUTES_MS, windows.GRACE_MS)
 
 
 def window_stats_one_min(

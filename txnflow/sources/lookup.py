@@ -46,18 +46,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def lookup_rows(lines: DataFrame) -> DataFrame:
-    """All-text lookup rows ``file_path, line_no, Id, Status, Description``."""
-    parsed = parse_lines(lines).filter(F.col("reason").isNull())
-    return parsed.select(
-        "file_path",
-        "line_no",
-        *[F.col("fields")[i].alias(name) for i, name in enumerate(LOOKUP_COLUMNS)],
-    )
+def judged_rows(lines: DataFrame) -> DataFrame:
+    """Rows ``file_path, line_no, Id, Status, Description``, all text, with the
+    line and the ``reason`` why it is none."""
+    fields = [F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(LOOKUP_COLUMNS)]
+    return parse_lines(lines).select("file_path", "line_no", *fields, "text", "reason")
 
 
-def lookup_rejects(lines: DataFrame) -> DataFrame:
-    return parse_lines(lines).filter(F.col("reason").isNotNull()).select("file_path", "line_no", "text", "reason")
+def lookup_rows(lines: DataFrame) -> DataFrame:
+    """The lines that are lookup rows."""
+    return judged_rows(lines).filter(F.col("reason").isNull()).drop("text", "reason")
 
 
 def read_lookup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
