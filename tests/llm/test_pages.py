@@ -1,5 +1,7 @@
 """Main text of pages, and verdicts on urls with aliases."""
 
+import time
+
 from txnflow.llm.html_text import extract_text, main_text
 from txnflow.llm.url_filter import RULES, alias_links, judge_urls
 
@@ -58,6 +60,26 @@ def test_tables_and_nested_lists_within_the_text():
     assert main_text(page) == f"{LONG}\n{cells}\n{LONG}\none\ninner\ndeep\ntwo\n{LONG}\n{cells}"
 
 
+def test_names_and_links_inside_an_article():
+    # Made-up page: ids repeat the words of headings, and sources are links.
+    text = "A sentence with some words, and more of them. " * 5
+    page = f"""<body><nav><a href=/>Home</a></nav><article><h1>Title</h1><p>{text}</p>
+        <h2 id="related-work" class="related">Related work</h2><p>{text}</p><h2 id="comments-on-method">Comments</h2><p>{text}</p>
+        <section id="search"><h2>Search</h2><p>{text}</p></section>
+        <h2>Sources</h2><ul><li><a href=a>First source</a></li><li><a href=b>Second source</a></li></ul>
+        <div class="comments"><p>Nice text!</p></div></article></body>"""
+    found = main_text(page).split("\n")
+    assert [x for x in found if len(x) < 50] == ["Title", "Related work", "Comments", "Search", "Sources", "First source", "Second source"]
+    assert found.count(text.strip()) == 4
+
+
+def test_badly_nested_pages_take_seconds():
+    begun = time.monotonic()
+    assert main_text("<article>" + "<div>some text, " * 50_000).count("\n") == 49_999
+    assert "end" in main_text("<p><a <b " * 50_000 + "end")
+    assert time.monotonic() - begun < 60
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None, 1), (2, "u", "", 1), (3, "u", "<p", 1), (4, "u", "plain text", 1), (4, "u", "<p>" * 3000 + "deep", 1)], "page_id long, url string, html string, text int")
     rows = sorted((r["page_id"], r["text"], r["n_chars"]) for r in extract_text(pages).collect())

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+from txnflow.llm import repeated_text
 from txnflow.llm.repeated_text import removal_report, remove_repeats
 
 
@@ -39,3 +40,11 @@ def test_report_equals_a_search_for_every_string(spark):
     assert left.columns == docs.columns
     texts = {r["doc_id"]: r["text"] for r in left.collect()}
     assert texts == {d: None if t is None else expected[d][3].decode(errors="ignore") for d, t in rows}
+
+
+def test_many_blocks_in_few_files(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(repeated_text, "MOST_FILES", 3)
+    rows = made_up_rows()
+    found = {r["doc_id"]: r["n_removed"] for r in removal_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {doc: gone for doc, (_, gone, _, _) in cut_by_search(rows).items()}

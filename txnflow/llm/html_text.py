@@ -34,9 +34,10 @@ SEPARATE = set("comment comments disqus promo related replies respond sponsored"
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"}), "option": ({"option"}, {"select"})}
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
 )
+CLASSES = re.compile(r"""\b(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 MARKS = re.compile(r"[.,;:!?…。、，！？]")
@@ -46,6 +47,10 @@ THRESHOLD = 0.2
 RAISED, LOWERED = 2.0, 0.01
 # Text in declared parts alone is a page's article from this score on: a few sentences.
 LEAST_DECLARED = 1000
+# Elements that are open at once. Deeper ones take the place of the innermost,
+# as browsers do it, so that pages with many unclosed elements stay cheap.
+MOST_OPEN = 100
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements around the whole page, and those that set parts of it apart.
 WIDE, APART = {"html", "body", "main"}, {"div", "section"}
 
@@ -76,11 +81,16 @@ def _dropped(tag: str, attributes: str, opened: list[Element]) -> bool:
     return tag not in ("html", "body", "article", "main") and bool(HIDDEN.search(attributes))
 
 
-def _words(tag: str, attributes: str) -> frozenset[str]:
-    """The declared words in the element's class, id and role."""
+def _words(tag: str, attributes: str, opened: list[Element]) -> frozenset[str]:
+    """The declared words in the element's class, id and role. Inside an article,
+    ids are anchors that repeat a heading's own words, and headings belong to
+    the text, whatever they are called."""
     if tag in ("html", "body", "article", "main") or not attributes:
         return frozenset()
-    return frozenset(w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(m)).lower()) if w in DECLARED)
+    within = any(e.tag == "article" for e in opened)
+    if within and tag in HEADINGS:
+        return frozenset()
+    return frozenset(w for m in (CLASSES if within else NAMES).findall(attributes) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(m)).lower()) if w in DECLARED)
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -133,7 +143,9 @@ def text_blocks(page: str) -> list[Block]:
                 framed = True
                 for e in opened:
                     e.words &= SEPARATE
-            opened.append(Element(tag, count, dropped, _words(tag, token[4])))
+            words = _words(tag, token[4], opened)
+            del opened[MOST_OPEN - 1 :]
+            opened.append(Element(tag, count, dropped, words))
         links = any(e.tag == "a" for e in opened[-4:])
     add(page[at:])
     for block in blocks:
@@ -193,7 +205,8 @@ def main_text(page: str | None) -> str:
     first, last = chosen.index(True), len(chosen) - 1 - chosen[::-1].index(True)
     kept = []
     for k, b in enumerate(blocks):
-        own = b.linked < len(b.text) / 2 and b.words <= layout and b.article in articles
+        # Links that stand alone are menus outside an article, and sources inside.
+        own = (b.article or b.linked < len(b.text) / 2) and b.words <= layout and b.article in articles
         if chosen[k] or (own and (first < k < last or _belongs(b, parents, articles))):
             kept.append(b.text)
     return "\n".join(kept)

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txnflow.llm.encoding import encode_texts
 from txnflow.session import materialize
 
 BUCKETS = 16
@@ -49,9 +50,11 @@ def bucket_limits(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list
     return out[::-1]
 
 
-def pack_texts(docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+def pack_texts(
+    docs: DataFrame, length: Column | None = None, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Bucket and batch of every document: (doc_id, n_tokens, bucket_length,
-    batch, padding).
+    batch, padding), and the columns named in ``carry``.
 
     ``docs`` has doc_id and text; ``length`` is the number of tokens, by
     default of words, numbers and other characters. All texts of a batch are
@@ -61,7 +64,7 @@ def pack_texts(docs: DataFrame, length: Column | None = None, buckets: int = BUC
     not packed: their bucket and batch are null. Each input row gives one row.
     """
     length = F.regexp_count("text", F.lit(TOKENS)) if length is None else length
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens"))
+    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens"), *carry)
     step = F.when(F.col("n_tokens") < 2 * STEPS, 1).otherwise(F.pow(2.0, F.floor(F.log2("n_tokens"))) / STEPS)
     sized = materialize(sized.withColumn("rounded", (F.ceil(F.col("n_tokens") / step) * step).cast("long")), "text-lengths")
     histogram = sized.where("n_tokens > 0").groupBy("rounded").count().orderBy("rounded").toPandas()
@@ -75,11 +78,25 @@ def pack_texts(docs: DataFrame, length: Column | None = None, buckets: int = BUC
     own = F.row_number().over(Window.partitionBy("bucket_length", "slice").orderBy("n_tokens", "doc_id")) - 1
     numbered = placed.where("n_tokens > 0").withColumn("own", own).join(offsets, ["bucket_length", "slice"])
     held = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket_length")))
-    packed = numbered.select("doc_id", "n_tokens", "bucket_length", F.floor((F.col("own") + F.col("before")) / held).alias("batch"), (F.col("bucket_length") - F.col("n_tokens")).alias("padding"))
-    empty = placed.where("n_tokens <= 0").select("doc_id", "n_tokens", "bucket_length", F.lit(None).cast("long").alias("batch"), F.lit(None).cast("long").alias("padding"))
+    packed = numbered.select("doc_id", "n_tokens", "bucket_length", F.floor((F.col("own") + F.col("before")) / held).alias("batch"), (F.col("bucket_length") - F.col("n_tokens")).alias("padding"), *carry)
+    empty = placed.where("n_tokens <= 0").select("doc_id", "n_tokens", "bucket_length", F.lit(None).cast("long").alias("batch"), F.lit(None).cast("long").alias("padding"), *carry)
     return packed.union(empty)
 
 
+def training_batches(docs: DataFrame, tokenizer_path: str, pad_id: int = 0, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+    """Padded batches of token ids, a row for each document: the columns of
+    ``pack_texts`` and ``ids``.
+
+    Texts are encoded by ``encode_texts``, and the lengths that are packed are
+    those of the ids. ``ids`` is filled up to ``bucket_length`` with ``pad_id``;
+    its first ``n_tokens`` are the text. Texts without a token are in no batch
+    and have no ids.
+    """
+    packed = pack_texts(encode_texts(docs, tokenizer_path), F.size("ids"), buckets, batch_tokens, carry=("ids",))
+    filling = F.array_repeat(F.lit(pad_id), F.coalesce("padding", F.lit(0)).cast("int"))
+    return packed.withColumn("ids", F.concat("ids", filling))
+
+
 def document_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Padded batches of all ``documents``."""
     return pack_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"))

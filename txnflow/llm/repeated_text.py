@@ -33,6 +33,12 @@ from txnflow.session import materialize, work_dir
 
 BLOCK_BYTES = 8 << 20
 LEAST_BLOCKS = 16
+# Files of the stored texts; beyond that, a file holds several blocks.
+MOST_FILES = 20_000
+# A shard compares the keys of so many blocks' worth of text, and the strings
+# under repeated keys in eighths of that.
+BLOCKS_PER_SHARD = 8
+STRING_BITS = 29
 GRAM = 20
 ID, BLOCK = "__id", "__block"
 
@@ -86,9 +92,10 @@ def _shard_codes(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) % np.uint64(shards) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
 
 
-def _by_shard(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shards that occur in the sorted codes, and the bounds of each."""
-    shards = (codes >> np.uint64(32)).astype(np.int64)
+def _by_shard(codes: np.ndarray, bits: int = 32) -> tuple[np.ndarray, np.ndarray]:
+    """Shards that occur in the sorted codes, and the bounds of each. With fewer
+    ``bits`` below the number, a shard is split into several."""
+    shards = (codes >> np.uint64(bits)).astype(np.int64)
     bounds = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1], True]) if len(shards) else np.zeros(1, np.int64)
     return shards[bounds[:-1]], bounds
 
@@ -149,7 +156,7 @@ def _send_strings(length: int, shards: int):
         out = [(number % shards, number, ids[rows[gone]].tobytes(), places[gone].tobytes(), ends[gone].tobytes(), None)]
         kept = np.array(kept, np.int64)
         kept = kept[np.argsort(codes[kept], kind="stable")]
-        names, bounds = _by_shard(codes[kept])
+        names, bounds = _by_shard(codes[kept], STRING_BITS)
         for shard, a, b in zip(names.tolist(), bounds[:-1], bounds[1:]):
             k = kept[a:b]
             strings = b"".join([text[x : x + n] for x, n in zip(starts[k].tolist(), (counts[k] + length - 1).tolist())])
@@ -268,13 +275,15 @@ def _blocks(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame, DataFra
     placed = docs.withColumn(ID, F.col("doc_id").cast("long")).join(own, ID, "left_semi").withColumn(BLOCK, F.pmod(F.xxhash64(ID), F.lit(blocks)).cast("int"))
     # Bucketed by block, so that the three passes over the texts shuffle them only once.
     table = f"text_blocks_{uuid.uuid4().hex[:12]}"
-    placed.repartition(blocks, BLOCK).write.bucketBy(blocks, BLOCK).option("path", work_dir(spark, "text-blocks")).saveAsTable(table)
+    files = min(blocks, MOST_FILES)
+    placed.repartition(files, BLOCK).write.bucketBy(files, BLOCK).option("path", work_dir(spark, "text-blocks")).saveAsTable(table)
     stored = spark.table(table)
 
     texts = stored.select(ID, BLOCK, "text")
-    keys = texts.groupBy(BLOCK).applyInArrow(_send_keys(length, blocks), "shard int, block int, keys binary")
+    shards = max(LEAST_BLOCKS, blocks // BLOCKS_PER_SHARD)
+    keys = texts.groupBy(BLOCK).applyInArrow(_send_keys(length, shards), "shard int, block int, keys binary")
     answers = keys.groupBy("shard").applyInArrow(_repeated_keys, "shard int, block int, keys binary")
-    strings = texts.groupBy(BLOCK).cogroup(answers.groupBy("block")).applyInArrow(_send_strings(length, blocks), PIECES)
+    strings = texts.groupBy(BLOCK).cogroup(answers.groupBy("block")).applyInArrow(_send_strings(length, shards), PIECES)
     spans = strings.groupBy("shard").applyInArrow(_resolve(length), PIECES)
     return stored, spans, known.join(firsts.select("sha256", "first"), "sha256", "left")
 
