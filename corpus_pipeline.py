@@ -6,12 +6,14 @@ stored and read again as the next stage's documents.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow.llm.languages import keep_identified
 from txnflow.llm.near_duplicates import keep_first
-from txnflow.llm.packing import pack_texts
+from txnflow.llm.packing import training_batches
 from txnflow.llm.quality import keep_good
 from txnflow.llm.repeated_text import remove_repeats
 from txnflow.session import work_dir
@@ -38,8 +40,9 @@ def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Padded training batches."""
-    return pack_texts(docs)
+    """Padded training batches of token ids, by the vocabulary in the folder that
+    TOKENIZER_DIR names."""
+    return training_batches(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
