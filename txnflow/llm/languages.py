@@ -3,8 +3,11 @@
 A text's vector is the mean of the embeddings of its hashed byte n-grams; a
 linear softmax on it gives the language. Both are trained together by
 stochastic gradient descent on a bounded sample of labelled rows. A
-temperature fitted on rows held back makes the score a probability, and a
-threshold on it rejects texts in no learned language.
+temperature fitted on rows held back makes the score a probability.
+
+Softmax scores are high for unknown languages as well. What tells those is the
+evidence, the best score before the softmax: few of their n-grams speak for any
+language. Texts with less evidence than nearly all known ones are rejected.
 """
 
 from __future__ import annotations
@@ -24,14 +27,15 @@ SIZES = (1, 2, 3, 4)
 DIMENSIONS = 16
 # The sample holds about this many rows of each language.
 SAMPLE_ROWS = 600
+# The share of texts in known languages that may have less evidence than the limit.
+LOST_SHARE = 0.01
 
 
 def subword_counts(column: pa.Array) -> Iterator[np.ndarray]:
     """For each row, how often each bucket of hashed n-grams occurs. Letters
-    A-Z are lower-cased; digits and white space count as spaces."""
-    plain = LOWER.copy()
-    plain[:33] = 32
-    plain[48:58] = 32
+    A-Z are lower-cased; all else in ASCII counts as spaces."""
+    plain = np.where(np.arange(256) < 128, 32, LOWER).astype(np.uint8)
+    plain[65:91] = plain[97:123] = np.arange(97, 123)
     data, offsets = text_bytes(column)
     for first, end in slices(offsets):
         codes = plain[data[offsets[first] : offsets[end]]].astype(np.uint32)
@@ -46,16 +50,20 @@ def subword_counts(column: pa.Array) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``weights``: each bucket's contribution to the score of each language."""
+    """``weights``: each bucket's contribution to the score of each language.
+    ``evidence``: the best score that a text in a known language has at least."""
 
     languages: list[str]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
-    threshold: float = 0.0
+    evidence: float = -np.inf
 
     def logits(self, counts: np.ndarray) -> np.ndarray:
-        return (counts @ self.weights / max(1, counts.sum()) + self.bias) / self.temperature
+        return counts @ self.weights / max(1, counts.sum()) + self.bias
+
+    def known(self, logits: np.ndarray) -> np.ndarray:
+        return logits.max(axis=-1) >= self.evidence
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -65,7 +73,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 def train(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 8, rate: float = 1.0) -> LanguageModel:
     """Fit a model on (language, bucket numbers, their shares) rows; every
-    fifth row is held back for the temperature and the rejection threshold."""
+    fifth row is held back for the temperature and the limit for rejection."""
     languages = sorted({r[0] for r in rows})
     random = np.random.default_rng(1)
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS))
@@ -91,10 +99,7 @@ def train(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 8, rate:
         labels = np.array([rows[k][0] for k in held])
         loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(held)), labels] + 1e-12).mean()
         model.temperature = float(min(np.geomspace(0.1, 10, 41), key=loss))
-        scores = _softmax(logits / model.temperature)
-        right = scores.max(axis=1)[scores.argmax(axis=1) == labels]
-        # Rejected is what is more likely wrong than right, unless right answers score as low.
-        model.threshold = float(min(0.5, right.min())) if len(right) else 0.0
+        model.evidence = float(np.quantile(logits.max(axis=1), LOST_SHARE))
     return model
 
 
@@ -122,9 +127,11 @@ def fit(labelled: DataFrame) -> LanguageModel | None:
 def _predict(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = _softmax(np.array([model.logits(c) for c in subword_counts(batch["text"])]).reshape(-1, len(model.languages)))
-            names = pa.array([model.languages[k] for k in scores.argmax(axis=1)], pa.string())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], batch["spoken"], names, pa.array(scores.max(axis=1))], ["doc_id", "held_out", "spoken", "lang_pred", "score"])
+            logits = np.array([model.logits(c) for c in subword_counts(batch["text"])]).reshape(-1, len(model.languages))
+            names = pa.array([model.languages[k] for k in logits.argmax(axis=1)], pa.string())
+            scores = _softmax(logits / model.temperature).max(axis=1)
+            columns = [batch["doc_id"], batch["held_out"], batch["spoken"], names, pa.array(scores), pa.array(model.known(logits))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "spoken", "lang_pred", "score", "known"])
 
     return run
 
@@ -132,8 +139,7 @@ def _predict(model: LanguageModel):
 def _accepted(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [_softmax(model.logits(c)).max() >= model.threshold for c in subword_counts(batch["text"])]
-            yield batch.filter(pa.array(best, pa.bool_()))
+            yield batch.filter(pa.array([bool(model.known(model.logits(c))) for c in subword_counts(batch["text"])], pa.bool_()))
 
     return run
 
@@ -153,7 +159,7 @@ def identify_languages(docs: DataFrame, held_out: Column | None = None) -> DataF
     default none, teach the model nothing. ``lang_pred`` is a language that the
     model has learned, or ``und`` with score 0 for null texts and texts without
     a letter; without any labelled row all are ``und``. ``accepted`` is false
-    for ``und`` and for scores below the calibrated threshold. Each input row
+    for ``und`` and for texts that look like none of the learned languages. Each input row
     gives one row.
     """
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
@@ -162,13 +168,13 @@ def identify_languages(docs: DataFrame, held_out: Column | None = None) -> DataF
     spoken = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("spoken")
     if model is None:
         return docs.select("doc_id", "held_out", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
-    found = docs.select("doc_id", "held_out", spoken, "text").mapInArrow(_predict(model), "doc_id long, held_out boolean, spoken boolean, lang_pred string, score double")
+    found = docs.select("doc_id", "held_out", spoken, "text").mapInArrow(_predict(model), "doc_id long, held_out boolean, spoken boolean, lang_pred string, score double, known boolean")
     return found.select(
         "doc_id",
         "held_out",
         F.when(F.col("spoken"), F.col("lang_pred")).otherwise("und").alias("lang_pred"),
         F.when(F.col("spoken"), F.col("score")).otherwise(0.0).alias("score"),
-        (F.col("spoken") & (F.col("score") >= model.threshold)).alias("accepted"),
+        (F.col("spoken") & F.col("known")).alias("accepted"),
     )
 
 
