@@ -77,9 +77,9 @@ def test_languages_are_told_apart(spark):
 
 
 def test_an_unknown_language_is_rejected(spark, data_dir):
-    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang is not null")
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("lang is not null")
     # Spanish texts come without a label, so that the model never learns them.
     blind = docs.withColumn("spanish", F.col("lang") == "es").withColumn("lang", F.when(F.col("lang") != "es", F.col("lang")))
     found = keep_identified(blind).groupBy("spanish").count().collect()
     kept, total = {r["spanish"]: r["count"] for r in found}, docs.where("lang = 'es'").count()
-    assert kept.get(True, 0) <= 0.1 * total and kept[False] >= 0.97 * (docs.count() - total)
+    assert kept.get(True, 0) <= 0.1 * total and kept[False] >= 0.98 * (docs.count() - total)
