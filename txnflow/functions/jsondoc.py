@@ -31,11 +31,7 @@ JSON_WS = "[ \\t\\n\\r]"
 # linear on values of a megabyte or more.
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
-# A string literal (kept as group 1), or an object or array without any inside.
-# A few passes that remove these flatten most records; deeper ones are read
-# token by token.
-INNERMOST = "(" + STRING_LITERAL + r")|[\[{](?:" + STRING_LITERAL + r'|[^\[\]{}"])*+[\]}]'
-FLATTENING_PASSES = 3
+# A string literal, a bracket, or what stands between them.
 TOKEN = "(" + STRING_LITERAL + r'|[\[\]{}]|[^"\[\]{}]++)'
 
 # One complete JSON scalar: string, number, true, false or null.
@@ -223,28 +219,19 @@ def string_value(doc: Column, name: str) -> Column:
     return F.variant_get(doc[name], "$", "string")
 
 
-def _outermost(text: Column) -> Column:
-    """What of an object's text, opening brace left out, stands outside all
-    nested objects and arrays, at any depth."""
+def own_fields(raw: Column) -> Column:
+    """An object's text without what stands in nested objects and arrays, at any
+    depth; flat objects stay as they are."""
     start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
 
     def step(acc: Column, token: Column) -> Column:
         depth = acc["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
-        kept = F.when((depth == 0) & ~token.isin("}", "]"), F.array_append(acc["kept"], token)).otherwise(acc["kept"])
+        kept = F.when((depth == 1) & ~token.isin("}", "]"), F.array_append(acc["kept"], token)).otherwise(acc["kept"])
         return F.struct(depth.alias("depth"), kept.alias("kept"))
 
-    return F.array_join(F.aggregate(F.regexp_extract_all(text, F.lit(TOKEN), 1), start, step)["kept"], "")
-
-
-def own_fields(raw: Column) -> Column:
-    """An object's text without what stands in nested objects and arrays; flat
-    objects stay as they are."""
-    text = F.regexp_replace(raw, r"\A" + JSON_WS + r"*\{", "")
-    flattened = text
-    for _ in range(FLATTENING_PASSES):
-        flattened = F.regexp_replace(flattened, INNERMOST, "$1")
-    deeper = flattened.contains("{") | flattened.contains("[")
-    return F.when(~text.contains("{") & ~text.contains("["), raw).when(deeper, _outermost(text)).otherwise(flattened)
+    outer = F.array_join(F.aggregate(F.regexp_extract_all(raw, F.lit(TOKEN), 1), start, step)["kept"], "")
+    flat = (F.locate("{", raw, 2) == 0) & (F.locate("[", raw, 2) == 0)
+    return F.when(flat, raw).otherwise(outer)
 
 
 def number_text(raw: Column, doc: Column, name: str, json: Column | None = None) -> Column:
