@@ -30,7 +30,7 @@ SAMPLE_ROWS = 600
 # Texts need this share of the evidence that is usual for the language found.
 # With each language left out in turn, it rejects nearly all of its texts and
 # under 2 % of the others.
-LEAST_EVIDENCE = 0.6
+LEAST_EVIDENCE = 0.56
 
 
 def subword_counts(column: pa.Array) -> Iterator[np.ndarray]:
