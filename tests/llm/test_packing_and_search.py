@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from txnflow.llm import encoding, html_text, languages, licenses, near_duplicates, packing, quality, repeated_text, url_filter, vector_search
@@ -51,6 +52,25 @@ def test_search_finds_the_nearest(spark):
     assert own == [7, 100, 101, 102, 103]
 
 
+def test_search_in_clusters_visits_few_vectors(spark):
+    dice = np.random.default_rng(2)
+    centres = dice.normal(size=(1000, 32))
+    vectors = (centres[dice.integers(0, 1000, 50_000)] + 0.3 * dice.normal(size=(50_000, 32))).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    points = vectors.astype(float)
+    books = [vector_search.fit_codebook(points[:20_000, half], 28) for half in (slice(0, 16), slice(16, 32))]
+    shares = [vector_search.needed_entries(points[:n], books, 10, 0.97, total) / total for n, total in ((5_000, 5_000), (20_000, 50_000), (20_000, 1_000_000))]
+    assert shares[0] > shares[1] > shares[2] and shares[1] < 0.1
+
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(50_000), "embedding": list(vectors)}))
+    found = vector_search.nearest_vectors(table, F.col("vec_id") % 250 == 0, k=10).toPandas()
+    assert len(found) == 2000
+    scores = points[::250] @ points.T
+    scores[np.arange(200), np.arange(200) * 250] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :10]
+    assert sum(len(set(own["vec_id"]) & set(nearest[query // 250])) for query, own in found.groupby("query_id")) >= 0.9 * 2000
+
+
 def test_licences_come_from_headers_or_directories(spark):
     # Made-up file tree.
     files = [

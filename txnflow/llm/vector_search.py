@@ -4,7 +4,8 @@ Both halves of the vectors are quantised separately, so two small codebooks
 make a fine grid of cells. A query visits pairs of centroids in the order of
 their summed inner products, taken from a heap, until the visited cells hold
 enough entries; those are ranked by their exact inner products. How many are
-enough is measured on a sample, by where its true neighbours lie.
+enough is measured on growing parts of a sample, by where their true neighbours
+lie, and continued to the size of the table.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ from txnflow.session import materialize
 
 # Rows (about) that the codebooks are fitted on, and their greatest size.
 SAMPLE_ROWS = 20_000
-MOST_CENTROIDS = 256
+MOST_CENTROIDS = 1_024
 # Share of the true neighbours that the visited cells shall hold, and the
 # number of sample rows that it is measured on.
 RECALL = 0.97
 MEASURED_ROWS = 200
-# Vectors of one first-half centroid are searched in groups of about this size.
+# Vectors of one first-half centroid, and the queries that visit it, are searched
+# in groups of about these sizes.
 GROUP_ROWS = 4_096
+GROUP_QUERIES = 16_384
 
 
 def fit_codebook(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
@@ -68,22 +71,37 @@ def visit_cells(left: np.ndarray, right: np.ndarray, counts: np.ndarray, wanted:
     return out
 
 
-def needed_share(points: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: int, recall: float) -> float:
-    """Share of all entries to visit, so that the cells hold ``recall`` of the
-    ``k`` nearest on average. It is measured among ``points``; neighbours in a
-    larger set are nearer and therefore visited sooner."""
+def _needed(points: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: int, recall: float) -> float:
+    """How many of ``points`` to visit, so that the cells hold ``recall`` of the
+    ``k`` nearest on average."""
     half = books[0].shape[1]
     cells = nearest(points[:, :half], books[0]) * len(books[1]) + nearest(points[:, half:], books[1])
-    counts = np.bincount(cells, minlength=len(books[0]) * len(books[1]))
+    filled, place, counts = np.unique(cells, return_inverse=True, return_counts=True)
     seen = []
     for n in np.linspace(0, len(points) - 1, min(MEASURED_ROWS, len(points)), dtype=int):
         scores = points @ points[n]
         scores[n] = -np.inf
-        order = np.argsort(-np.add.outer(books[0] @ points[n, :half], books[1] @ points[n, half:]).ravel())
+        order = np.argsort(-np.add.outer(books[0] @ points[n, :half], books[1] @ points[n, half:]).ravel()[filled])
         held = np.empty(len(order))
         held[order] = np.cumsum(counts[order])
-        seen.append(held[cells[np.argsort(-scores)[:k]]])
-    return float(np.quantile(np.concatenate(seen), recall)) / len(points)
+        seen.append(held[place[np.argsort(-scores)[:k]]])
+    return float(np.quantile(np.concatenate(seen), recall))
+
+
+def needed_entries(points: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: int, recall: float, total: int) -> int:
+    """How many of ``total`` entries to visit for ``recall``, if ``points`` are a
+    sample of them.
+
+    The more vectors there are, the nearer are the nearest, so the number grows
+    more slowly than the table if the vectors have any structure. It is measured
+    on a quarter, a half and all of the sample; the steepest growth between
+    these is taken to go on.
+    """
+    steps = [(len(part), _needed(part, books, k, recall)) for part in (points[::4], points[::2], points)]
+    pairs = [(a, b) for a, b in ((steps[0], steps[1]), (steps[1], steps[2]), (steps[0], steps[2])) if b[0] > a[0]]
+    growth = max((np.log(b[1] / a[1]) / np.log(b[0] / a[0]) for a, b in pairs), default=1.0)
+    size, needed = steps[-1]
+    return int(min(total, np.ceil(needed * max(1.0, total / size) ** float(np.clip(growth, 0, 1)))))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -120,23 +138,33 @@ def _probe(books: tuple[np.ndarray, np.ndarray], counts: np.ndarray, wanted: int
     return run
 
 
-def _rank(k: int, width: int):
+def _rank(k: int):
     def run(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         asked, ids, scores = [], [], []
         if len(queries) and len(entries):
-            entries = entries.sort_values("uid")
-            uids, cells = entries["uid"].to_numpy(), entries["j"].to_numpy()
+            # Cells lie side by side, and a query is multiplied with those it visits.
+            entries = entries.sort_values(["j", "uid"])
+            uids = entries["uid"].to_numpy()
             vectors = np.stack(entries["embedding"].to_numpy()).astype(np.float64)
+            cells, starts = np.unique(entries["j"].to_numpy(), return_index=True)
+            ends = np.append(starts[1:], len(uids))
             for a in range(0, len(queries), 512):
                 part = queries[a : a + 512]
-                products = np.stack(part["embedding"].to_numpy()).astype(np.float64) @ vectors.T
-                for uid, row, js in zip(part["uid"], products, part["js"]):
-                    visited = np.zeros(width, bool)
-                    visited[js] = True
-                    hits = np.flatnonzero(visited[cells])
+                x = np.stack(part["embedding"].to_numpy()).astype(np.float64)
+                visits = np.concatenate(part["js"].to_numpy())
+                visitors = np.repeat(np.arange(len(part)), part["js"].str.len())
+                order = np.argsort(visits, kind="stable")
+                visits, visitors = visits[order], visitors[order]
+                products = np.full((len(part), len(uids)), -np.inf)
+                for first, last, start, end in zip(np.searchsorted(visits, cells), np.searchsorted(visits, cells, "right"), starts, ends):
+                    if last > first:
+                        of = visitors[first:last]
+                        products[of, start:end] = x[of] @ vectors[start:end].T
+                for uid, row in zip(part["uid"], products):
+                    hits = np.flatnonzero(row > -np.inf)
                     if len(hits) > k:
                         hits = hits[row[hits] >= np.partition(row[hits], -k)[-k]]
-                    best = hits[np.argsort(-row[hits], kind="stable")[:k]]
+                    best = hits[np.lexsort((uids[hits], -row[hits]))[:k]]
                     asked.append(np.full(len(best), uid))
                     ids.append(uids[best])
                     scores.append(row[best])
@@ -146,6 +174,11 @@ def _rank(k: int, width: int):
     return run
 
 
+def _in_pieces(sizes: np.ndarray, most: int) -> Column:
+    """Into how many pieces of about ``most`` rows the rows of centroid ``i`` go."""
+    return F.element_at(F.array(*(F.lit(max(1, int(-(-n // most)))) for n in sizes)), F.col("i") + 1)
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = RECALL) -> DataFrame:
     """The ``k`` rows of greatest inner product found for every query row:
     (query_id, rank, vec_id, score), ties to the smaller vec_id.
@@ -175,18 +208,25 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, recall: f
     points, half = _matrix(sample), (sizes["n"] + 1) // 2
     width = int(min(MOST_CENTROIDS, max(4, (total / 64) ** 0.5)))
     books = fit_codebook(points[:, :half], width), fit_codebook(points[:, half:], width)
-    wanted = int(np.ceil(total * needed_share(points, books, k, recall)))
+    wanted = needed_entries(points, books, k, recall, total)
     index = materialize(distinct.select("uid", "embedding").mapInArrow(_assign(books), "uid long, embedding array<float>, i int, j int"), "vector-index")
     counts = np.zeros((len(books[0]), len(books[1])), np.int64)
     for r in index.groupBy("i", "j").count().collect():
         counts[r["i"], r["j"]] = r["count"]
 
-    # Large groups are searched in pieces; a query visits all of them.
-    pieces = F.element_at(F.array(*(F.lit(int(-(-n // GROUP_ROWS)) or 1) for n in counts.sum(axis=1))), F.col("i") + 1)
-    probes = distinct.where("asks").select("uid", "embedding").mapInArrow(_probe(books, counts, wanted), "uid long, embedding array<float>, i int, js array<int>")
-    probes = probes.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    entries = index.withColumn("piece", F.pmod(F.xxhash64("uid"), pieces).cast("int"))
-    found = probes.groupBy("i", "piece").cogroup(entries.groupBy("i", "piece")).applyInPandas(_rank(k + 1, len(books[1])), "query long, uid long, score double")
+    # Large groups are searched in pieces: each part of a centroid's queries meets
+    # each piece of its entries.
+    probes = materialize(distinct.where("asks").select("uid", "embedding").mapInArrow(_probe(books, counts, wanted), "uid long, embedding array<float>, i int, js array<int>"), "vector-probes")
+    visits = np.zeros(len(books[0]), np.int64)
+    for r in probes.groupBy("i").count().collect():
+        visits[r["i"]] = r["count"]
+    pieces, parts = _in_pieces(counts.sum(axis=1), GROUP_ROWS), _in_pieces(visits, GROUP_QUERIES)
+    own_piece = lambda n: F.pmod(F.xxhash64("uid"), n).cast("int")
+    every_piece = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    probes = probes.withColumn("part", own_piece(parts)).withColumn("piece", every_piece(pieces))
+    entries = index.withColumn("piece", own_piece(pieces)).withColumn("part", every_piece(parts))
+    group = ["i", "piece", "part"]
+    found = probes.groupBy(*group).cogroup(entries.groupBy(*group)).applyInPandas(_rank(k + 1), "query long, uid long, score double")
 
     # Back from distinct vectors to rows: their k + 1 smallest ids, then the best of all.
     by_id = F.row_number().over(_window("embedding", "vec_id"))
