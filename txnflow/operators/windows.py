@@ -88,9 +88,14 @@ def window_stats(
     key_col: str = "composite_key",
     time_col: str = "event_time",
     attrs: str = "parts",
+    where: Column | None = None,
+    more: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Window statistics over accepted records.
 
+    ``where`` selects the records to count; those left out still move the stream
+    time. ``more`` names further aggregates (see ``aggregate_windows``).
+
     With ``grace_ms`` set, records are first marked by the per-partition
     late rule and only kept ones count; with None every record counts.
     ``accepted`` must carry ``offset_bucket`` when a grace is given.
@@ -99,7 +104,9 @@ def window_stats(
         kept = accepted.withColumn("window_start", lateness.window_start(F.col(time_col), size_ms))
     else:
         kept = lateness.mark_late(accepted, size_ms, grace_ms, time_col=time_col).filter("kept")
-    return aggregate_windows(kept, size_ms, key_col=key_col, attrs=attrs)
+    if where is not None:
+        kept = kept.filter(where)
+    return aggregate_windows(kept, size_ms, key_col=key_col, attrs=attrs, more=more)
 
 
 # Arrival-time slice for running statistics; one slice of one key and window

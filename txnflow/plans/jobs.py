@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow import configure, materialize, work_dir
@@ -142,12 +142,16 @@ def rekey_split(spark: SparkSession, tables_dir: str, write_limit: int = sinks.W
     return ok, too_large, judged.filter(F.col("reason").isNotNull())
 
 
-def rekey_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def rekey_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None, refuse: Column | None = None) -> DataFrame:
     """The re-key job's output rows. Malformed, incomplete and oversized records
-    are set aside in the same pass (see ``sinks.read_rejects``)."""
+    are set aside in the same pass (see ``sinks.read_rejects``).
+
+    ``refuse`` is a further check of the rows to write, over ``topic``, ``key`` and
+    ``value``: the reason to set a row aside, or NULL to write it."""
     judged = rekey_rows(_parsed_records(spark, tables_dir))
     large = sinks.record_bytes(F.col("key"), F.col("value")) > sinks.WRITE_LIMIT_BYTES
-    judged = judged.withColumn("reason", F.coalesce("reason", F.when(large, F.lit(sinks.TOO_LARGE))))
+    checks = [F.when(large, F.lit(sinks.TOO_LARGE))] + ([] if refuse is None else [refuse])
+    judged = judged.withColumn("reason", F.coalesce("reason", *checks))
     return sinks.write_judged(judged, out_dir or work_dir(spark, "rekeyed")).select("topic", "key", "value")
 
 

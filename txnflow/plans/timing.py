@@ -10,7 +10,7 @@ running maximum); reading the bucketed table back needs no further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow import configure, materialize, work_dir
@@ -151,19 +151,23 @@ def event_time_fallback(
     return sinks.write_judged(rows, out_dir or work_dir(spark, "event-times"))
 
 
-def _stats(accepted: DataFrame, size_ms: int, grace_ms: int | None, **kw) -> DataFrame:
-    return windows.window_stats(accepted, size_ms, grace_ms, **kw).select(*windows.STATS_COLUMNS)
+def _stats(accepted: DataFrame, size_ms: int, grace_ms: int | None, more: dict[str, Column] | None = None, **kw) -> DataFrame:
+    return windows.window_stats(accepted, size_ms, grace_ms, more=more, **kw).select(*windows.STATS_COLUMNS, *(more or {}))
 
 
 def window_stats_five_min(
-    spark: SparkSession, tables_dir: str, bucket_offsets: int = lateness.DEFAULT_BUCKET_OFFSETS, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, bucket_offsets: int = lateness.DEFAULT_BUCKET_OFFSETS, out_dir: str | None = None,
+    where: Column | None = None, more: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Per merchant, division and country: count, max and mean response time in
     five-minute windows, late records dropped after 10 seconds of grace. Rejected
-    records are written with their reason to ``<out>/quarantine``."""
+    records are written with their reason to ``<out>/quarantine``.
+
+    ``where`` selects the transactions to count and ``more`` names further
+    aggregates; both may use the columns in ``ACCEPTED_COLUMNS``."""
     judged = judged_transactions(spark, tables_dir, bucket_offsets=bucket_offsets)
     _write_quarantine(judged, out_dir or work_dir(spark, "window-stats"))
-    return _stats(judged.filter(F.col("valid")), windows.FIVE_MINUTES_MS, windows.GRACE_MS)
+    return _stats(judged.filter(F.col("valid")), windows.FIVE_MINUTES_MS, windows.GRACE_MS, where=where, more=more)
 
 
 def window_stats_one_min(
