@@ -79,13 +79,15 @@ def parse_event_time(text: Column) -> Column:
     rejects impossible dates. ``text`` should be a plain column: it is read
     several times. The session time zone must be UTC (see ``configure``).
     """
+    # The length or the eleventh character tells which form a text can have.
+    zoned = (F.substring(text, 11, 1) == "T") & text.rlike(ISO_ZONED)
     local = (
-        F.when(text.rlike(COMPACT), _compact_local(text))
-        .when(text.rlike(SPACED), _local_millis(text))
-        .when(text.rlike(ISO_ZONED), _local_millis(_without_zone(text)))
+        F.when((F.length(text) == 17) & text.rlike(COMPACT), _compact_local(text))
+        .when((F.substring(text, 11, 1) == " ") & text.rlike(SPACED), _local_millis(text))
+        .when(zoned, _local_millis(_without_zone(text)))
     )
     instant = F.try_to_timestamp(local, F.lit(LOCAL_MILLIS))
-    shift = F.when(text.rlike(ISO_ZONED), _zone_seconds(text)).otherwise(F.lit(0))
+    shift = F.when(zoned, _zone_seconds(text)).otherwise(F.lit(0))
     return F.when(shift == 0, instant).otherwise(
         F.timestamp_millis(F.unix_millis(instant) - shift.cast("long") * 1000)
     )
