@@ -9,6 +9,7 @@ from tests.conftest import TOPIC_SCHEMA, topic_rows, write_table
 from txnflow.functions import jsondoc
 from txnflow.operators import validate
 from txnflow.plans import jobs
+from txnflow.sources import topic
 from txnflow.streaming import jobs as streams
 
 # Made-up transactions: one accepted, one without a time, one that is no JSON.
@@ -30,6 +31,14 @@ def test_streams_keep_outcomes_and_not_documents(spark, folder, monkeypatch):
     assert len(kept) == 2 and not any("doc" in columns for columns in kept)
 
 
+def test_copies_of_a_large_topic_are_removed_by_more_tasks(spark, tmp_path, monkeypatch):
+    rows = topic_rows([str(i) for i in range(100)])
+    write_table(tmp_path, "topic_records", rows + rows[:20], TOPIC_SCHEMA)
+    monkeypatch.setattr(topic, "RECORDS_PER_TASK", 10, raising=False)
+    records = topic.read_records(spark, str(tmp_path))
+    assert records.rdd.getNumPartitions() == 12 and sorted(int(r["value"]) for r in records.collect()) == list(range(100))
+
+
 def test_fields_are_set_in_place_and_appended_in_order(spark):
     df = validate.with_document(spark.createDataFrame([(v,) for v in VALUES], "value string"))
     edited = jsondoc.set_fields(df, {"Status": F.lit("new"), "b": F.lit(None).cast("string"), "a": F.lit('"')})
