@@ -47,8 +47,10 @@ def run_transaction_history(spark: SparkSession, tables_dir: str, out_dir: str |
     arrays = materialize(replay.json_array_files(spark, tables_dir), "array-files")
     columns = [*PLACE, "reason", "MERCHANT_NO", "DIV", "COUNTRY", "event_time", "measure"]
     judged = materialize(validate.transactions(all_records(spark, tables_dir, arrays), columns=columns).distinct(), "judged")
+    # Given a number, Spark does not merge small ranges into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     accepted = judged.where("reason is null").withColumns({"event_date": F.to_date("event_time"), "response_time": F.col("measure")})
-    by_day = accepted.repartitionByRange("event_date", F.xxhash64("origin", "position")).select(*HISTORY_COLUMNS)
+    by_day = accepted.repartitionByRange(tasks, "event_date", F.xxhash64("origin", "position")).select(*HISTORY_COLUMNS)
     by_day.write.mode("append").partitionBy("event_date").parquet(f"{out_dir}/transactions")
     judged.where("reason is not null").select(*PLACE, "reason").write.mode("append").parquet(f"{out_dir}/quarantine")
     arrays.where("reason is not null").select("file_path", "reason").write.mode("append").parquet(f"{out_dir}/unreadable")
