@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import TOPIC_SCHEMA, topic_rows, write_table
 from txnflow.functions import jsondoc
-from txnflow.operators import validate
+from txnflow.operators import lateness, validate
 from txnflow.plans import jobs
 from txnflow.sources import topic
 from txnflow.streaming import jobs as streams
@@ -58,3 +58,9 @@ def test_dead_letters_read_key_fields_once(spark, folder, monkeypatch):
         ("suffix_fanout", 1): "missing_time", ("rekey_transactions", 1): "missing_div", ("enrich_transactions", 1): "missing_div",
         **{(job, 2): "not_json" for job in ("suffix_fanout", "rekey_transactions", "enrich_transactions")},
     }
+
+
+def test_offset_buckets_stay_small(spark):
+    # A task sorts a whole bucket of a partition, so one may hold few records.
+    rows = spark.range(0, 1 << 18, 1 << 10).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    assert lateness.with_offset_bucket(rows).select(lateness.BUCKET).distinct().count() >= 4

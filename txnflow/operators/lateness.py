@@ -17,12 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnflow.sources.topic import RECORD_ID, distinct_records
+from txnflow.sources.topic import RECORD_ID
 
 PARTITION_COLS = ["topic", "partition"]
 BUCKET = "offset_bucket"
 # Offsets per bucket; one bucket is the most a task sorts at once.
-DEFAULT_BUCKET_OFFSETS = 1 << 20
+DEFAULT_BUCKET_OFFSETS = 1 << 16
 # Buckets per block in the prefix over buckets.
 BUCKETS_PER_BLOCK = 4096
 
@@ -41,7 +41,7 @@ def co_partition_by_bucket(records: DataFrame, bucket_offsets: int = DEFAULT_BUC
     """
     bucketed = with_offset_bucket(records, bucket_offsets)
     clustered = bucketed.repartition(*[F.col(c) for c in PARTITION_COLS], F.col(BUCKET))
-    return distinct_records(clustered)
+    return clustered.distinct()
 
 
 def with_stream_time(
