@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import TOPIC_SCHEMA, topic_rows, write_table
 from txnflow.functions import jsondoc
 from txnflow.operators import lateness, validate
-from txnflow.plans import jobs
+from txnflow.plans import jobs, records
 from txnflow.sources import topic
 from txnflow.streaming import jobs as streams
 
@@ -39,6 +39,17 @@ def test_copies_of_a_large_topic_are_removed_by_more_tasks(spark, tmp_path, monk
     assert records.rdd.getNumPartitions() == 12 and sorted(int(r["value"]) for r in records.collect()) == list(range(100))
 
 
+@pytest.mark.parametrize("query", [
+    records.map_upper,
+])
+def test_copies_are_removed_after_dealing_out_the_topic(spark, tmp_path, monkeypatch, query):
+    write_table(tmp_path, "topic_records", topic_rows([str(i) for i in range(30)]) * 2, TOPIC_SCHEMA)
+    monkeypatch.setattr(topic, "RECORDS_PER_TASK", 50)
+    # No task removes copies from what it reads of a file, whose size has no bound.
+    plan = query(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
+
+
 def test_fields_are_set_in_place_and_appended_in_order(spark):
     df = validate.with_document(spark.createDataFrame([(v,) for v in VALUES], "value string"))
     edited = jsondoc.set_fields(df, {"Status": F.lit("new"), "b": F.lit(None).cast("string"), "a": F.lit('"')})
