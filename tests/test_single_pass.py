@@ -46,6 +46,7 @@ def test_copies_of_a_large_topic_are_removed_by_more_tasks(spark, tmp_path, monk
     jobs.sink_skip_rejected,
     records.skip_malformed,
     records.source_json_open,
+    records.source_text,
 ])
 def test_copies_are_removed_after_dealing_out_the_topic(spark, tmp_path, monkeypatch, query):
     write_table(tmp_path, "topic_records", topic_rows([str(i) for i in range(30)]) * 2, TOPIC_SCHEMA)
