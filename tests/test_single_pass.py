@@ -47,6 +47,7 @@ def test_copies_of_a_large_topic_are_removed_by_more_tasks(spark, tmp_path, monk
     records.skip_malformed,
     records.source_json_open,
     records.source_text,
+    jobs.suffix_fanout,
 ])
 def test_copies_are_removed_after_dealing_out_the_topic(spark, tmp_path, monkeypatch, query):
     write_table(tmp_path, "topic_records", topic_rows([str(i) for i in range(30)]) * 2, TOPIC_SCHEMA)
