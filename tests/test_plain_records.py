@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from txnflow.operators import validate
+from txnflow.streaming import jobs as streams
 
 COLUMNS = ["value", "reason", "valid", "MERCHANT_NO", "DIV", "COUNTRY", "composite_key", "measure", "event_time"]
 # Made-up contents of each field, as JSON.
@@ -35,3 +36,8 @@ def test_only_unusual_records_are_parsed_into_documents(spark, data_dir):
     topic = spark.read.parquet(f"{data_dir}/sf0.001/topic_records.parquet")
     plain = validate.with_plain_fields(topic)
     assert plain.where(F.col("__rest").isNotNull()).count() < 0.2 * topic.count()
+
+
+def test_watermark_jobs_carry_no_documents(spark, data_dir):
+    accepted = streams.within_watermark(streams.topic_stream(spark, f"{data_dir}/sf0.001"))
+    assert accepted.isStreaming and not {"doc", "value"} & set(accepted.columns)
