@@ -39,6 +39,7 @@ def test_jobs_edit_texts_as_they_edit_documents(spark, records):
         assert texts == documents, name
 
 
-def test_ordinary_records_are_not_parsed_into_documents(spark, data_dir):
-    topic = spark.read.parquet(f"{data_dir}/sf0.001/topic_records.parquet")
-    assert jsondoc.with_plain(topic).where(F.col("doc").isNotNull()).count() < 0.2 * topic.count()
+def test_only_unusual_records_become_documents(spark):
+    values = [WHOLE + "}", WHOLE.replace(":", ": ") + ',"RESPONSE_TIME": 0.31 }', WHOLE + ',"x":[1]}', "{bad"]
+    found = jsondoc.with_plain(spark.createDataFrame([(v,) for v in values], "value string")).select("reason", F.col("doc").isNotNull()).collect()
+    assert [tuple(r) for r in found] == [(None, False), (None, False), (None, True), ("not_json", False)]
