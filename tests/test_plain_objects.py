@@ -1,11 +1,15 @@
 """Objects edited as texts must come out as those edited as documents."""
 
+import itertools
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import topic_rows
 from tests.test_plain_records import made_up_values
 from txnflow.functions import jsondoc
+from txnflow.operators import records as records_ops
 from txnflow.operators import validate
 from txnflow.plans import jobs
 
@@ -43,3 +47,19 @@ def test_only_unusual_records_become_documents(spark):
     values = [WHOLE + "}", WHOLE.replace(":", ": ") + ',"RESPONSE_TIME": 0.31 }', WHOLE + ',"x":[1]}', "{bad"]
     found = jsondoc.with_plain(spark.createDataFrame([(v,) for v in values], "value string")).select("reason", F.col("doc").isNotNull()).collect()
     assert [tuple(r) for r in found] == [(None, False), (None, False), (None, True), ("not_json", False)]
+
+
+def test_suffixes_are_written_as_json(spark):
+    for value, suffix in itertools.product((WHOLE + "}", WHOLE.replace('"20240603000001000"', "0.5") + "}"), ("TEST", "7", "$1 \\", '"é\n', "%s")):
+        rows = jsondoc.with_plain(spark.createDataFrame([(value,)], "value string"))
+        edited = records_ops.suffix_field(rows, "TRANSACTION_TIME", suffix, times=2).first()["value"]
+        time = str(json.loads(value)["TRANSACTION_TIME"])
+        assert json.loads(edited) == json.loads(value) | {"TRANSACTION_TIME": time + 2 * suffix}
+
+
+def test_ordinary_objects_are_not_printed_anew(spark, capsys):
+    """Each text is replaced once, and no field is taken out by a pattern of its own."""
+    rows = jsondoc.with_plain(spark.createDataFrame([(WHOLE + "}",)], "value string"))
+    rows.select(jsondoc.plain_text("DIV"), jsondoc.append_plain("DIV", "TEST")).explain()
+    plan = capsys.readouterr().out
+    assert "regexp_extract" not in plan and "to_json" not in plan.lower() and "structstojson" not in plan.lower()

@@ -37,8 +37,8 @@ def trace_line(key: Column, value: Column) -> Column:
     )
 
 
-def suffixed_text(raw: Column, doc: Column, field: str, suffix: str, times: int = 1) -> Column:
-    return F.concat(jsondoc.key_text(raw, doc, field), F.lit(suffix * times))
+def suffixed_text(raw: Column, doc: Column, field: str, suffix: str, times: int = 1, json: Column | None = None) -> Column:
+    return F.concat(jsondoc.key_text(raw, doc, field, json), F.lit(suffix * times))
 
 
 def suffix_field(
@@ -49,14 +49,14 @@ def suffix_field(
     parsed ``doc`` that holds the field."""
     # The text has a column of its own, so that it is computed once per row and not
     # once for every field of the document.
-    text = suffixed_text(F.col("value"), F.col("doc"), field, suffix, times)
-    if jsondoc.PLAIN in df.columns:
-        text = F.coalesce(F.concat(jsondoc.plain_text(field), F.lit(suffix * times)), text)
-    staged = df.withColumn("__text", text).withColumn("__variant", jsondoc.string_variant(F.col("__text")))
+    df = jsondoc.with_field_json(df, [field])
+    text = suffixed_text(F.col("value"), F.col("doc"), field, suffix, times, F.col(f"__json_{field}"))
+    variant = F.when(F.col("doc").isNotNull(), jsondoc.string_variant(F.col("__text")))
+    staged = df.withColumn("__text", text).withColumn("__variant", variant)
     json = jsondoc.compact_json(jsondoc.set_field(F.col("doc"), field, F.col("__variant")))
     if jsondoc.PLAIN in df.columns:
-        json = F.coalesce(jsondoc.set_plain(field, F.col("__text")), json)
-    return staged.withColumn(out_col, json).drop("__text", "__variant")
+        json = F.coalesce(jsondoc.append_plain(field, suffix * times), json)
+    return staged.withColumn(out_col, json).drop("__text", "__variant", f"__json_{field}")
 
 
 def normalized_time_doc(doc: Column, event_time: Column, field: str = "TRANSACTION_TIME") -> Column:
